@@ -496,8 +496,9 @@ def _pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def hourly_log_returns(silver: DataFrame, currency: str = "usd") -> DataFrame:
     """Per asset and UTC hour bucket: ln of the mean price over the previous bucket's."""
-    rows = hourly_rows(silver).where(
-        (F.col("vs_currency") == F.lit(currency)) & (F.col("current_price") > 0) & ~F.isnan("current_price")
+    rows = silver.withColumn("ingest_hour", partition_hour_value("ingest_hour")).where(
+        F.col("id").isNotNull() & F.col("ingest_date").isNotNull() & F.col("ingest_hour").isNotNull()
+        & (F.col("vs_currency") == F.lit(currency)) & (F.col("current_price") > 0) & ~F.isnan("current_price")
     )
     day_start = F.concat(F.col("ingest_date"), F.lit("T00:00:00+00:00")).try_cast("timestamp")
     bucket = F.floor(F.unix_micros(day_start) / F.lit(HOUR_MICROS)) + F.col("ingest_hour")
