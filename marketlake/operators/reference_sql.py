@@ -118,7 +118,7 @@ _ELEMENTS = """(SELECT object_key, generate_subscripts(data, 1) - 1 AS pos, unne
       FROM bronze_objects WHERE len(data) > 0)"""
 
 
-def _measure(field: str) -> str:
+def element_measure_sql(field: str) -> str:
     if field == "market_cap_rank":
         return f"{lenient_int('e.' + field)} AS {field}"
     return f"{lenient_double('e.' + field)} AS {field}"
@@ -126,7 +126,7 @@ def _measure(field: str) -> str:
 
 LENIENT_CAST_SQL = f"""
 SELECT object_key, CAST(pos AS INTEGER) AS pos,
-       {', '.join(_measure(f) for f in ['current_price', 'market_cap', 'market_cap_rank'] + [m for m in DOUBLE_MEASURES if m not in ('current_price', 'market_cap')])}
+       {', '.join(element_measure_sql(f) for f in ['current_price', 'market_cap', 'market_cap_rank'] + [m for m in DOUBLE_MEASURES if m not in ('current_price', 'market_cap')])}
 FROM {_ELEMENTS}
 """
 
@@ -142,7 +142,7 @@ SELECT object_key, CAST(rank_in_poll AS INTEGER) AS rank_in_poll, id, symbol, cu
 FROM (
   SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY {_TOP_ORDER}) AS rank_in_poll
   FROM (SELECT object_key, e.id AS id, e.symbol AS symbol, e.name AS name,
-               {', '.join(_measure(f) for f in ['current_price', 'market_cap', 'market_cap_rank'] + [m for m in DOUBLE_MEASURES if m not in ('current_price', 'market_cap')])}
+               {', '.join(element_measure_sql(f) for f in ['current_price', 'market_cap', 'market_cap_rank'] + [m for m in DOUBLE_MEASURES if m not in ('current_price', 'market_cap')])}
         FROM {_ELEMENTS} WHERE e.id IS NOT NULL)
 ) WHERE rank_in_poll <= 250
 """

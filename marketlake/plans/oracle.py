@@ -7,6 +7,7 @@ maps query names to them.
 from __future__ import annotations
 
 from marketlake.operators import reference_sql as r
+from marketlake.plans import reference_sql as j
 
 
 def oracle_queries() -> dict[str, str]:
@@ -54,4 +55,20 @@ def oracle_queries() -> dict[str, str]:
         "silver_partition_inventory": r.SILVER_PARTITION_INVENTORY_SQL,
         "dedupe_silver": r.DEDUPE_SILVER_SQL,
         "watchlist_coverage": r.WATCHLIST_COVERAGE_SQL,
+        "require_columns": j.REQUIRE_COLUMNS_SQL,
+        "silver_backfill": j.SILVER_BACKFILL_SQL,
+        "bronze_to_silver": j.BRONZE_TO_SILVER_LATEST_HOUR_SQL,
+        "silver_hour_upsert": j.SILVER_HOUR_UPSERT_SQL,
+        "incremental_hourly_refresh": j.INCREMENTAL_HOURLY_REFRESH_SQL,
+        "normalise_hour_partitions": j.NORMALISE_HOUR_PARTITIONS_SQL,
+        "compact_silver": j.COMPACT_SILVER_SQL,
+        "snapshot_changes": j.SNAPSHOT_CHANGES_SQL,
+        "refresh_gold": j.REFRESH_GOLD_SQL,
+        "register_lake_tables": j.REGISTER_LAKE_TABLES_SQL,
+        "gate_partitions": j.GATE_PARTITIONS_SQL,
+        "hourly_orchestration": j.HOURLY_ORCHESTRATION_SQL,
+        "catch_up_missed_hours": j.CATCH_UP_MISSED_HOURS_SQL,
+        "stream_hourly_aggregates": r.HOURLY_AGGREGATES_SQL,
+        "stream_latest_snapshot": r.LATEST_SNAPSHOT_SQL,
+        "stream_bronze_to_silver": j.SILVER_BACKFILL_SQL,
     }

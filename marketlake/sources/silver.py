@@ -16,8 +16,8 @@ from marketlake.schemas import PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Reads Silver history with text partition keys."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(path.rstrip("/"))
+    """Reads Silver history with text partition keys, columns in Silver order."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(path.rstrip("/")).select(*SILVER_COLUMNS)
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str]:

@@ -52,12 +52,23 @@ def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck_small(sf_small):
+def duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in LAKE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_small}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck_small(sf_small):
+    return duck_views(sf_small)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def lake(request):
+    """A lake folder and DuckDB views over it: a regular scale and the odd-rows copy."""
+    folder = os.path.join(data_root(), request.param)
+    return folder, duck_views(folder)

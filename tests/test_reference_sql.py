@@ -11,6 +11,7 @@ READ_ONLY = sorted(name for name in oracle.oracle_queries() if hasattr(reports,
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_report_matches_reference_sql(spark, sf_small, duck_small, name):
-    df = getattr(reports, name)(spark, sf_small)
-    assert_same_rows(df, duck_small, oracle.oracle_queries()[name])
+def test_report_matches_reference_sql(spark, lake, name):
+    folder, con = lake
+    df = getattr(reports, name)(spark, folder)
+    assert_same_rows(df, con, oracle.oracle_queries()[name])
