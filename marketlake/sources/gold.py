@@ -11,9 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def cluster_by_partition(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash rows on the output partition keys so each partition is written by one task.
+
+    The task count is fixed to the session's shuffle parallelism, which keeps
+    every writer busy instead of letting adaptive execution merge the tiny
+    Gold shuffle into a single task that writes every folder in turn.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *[F.col(k) for k in keys])
+
+
 def _replace_partitioned(df: DataFrame, path: str, keys: list[str]) -> None:
     (
-        df.repartition(*[F.col(k) for k in keys])
+        cluster_by_partition(df, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*keys)

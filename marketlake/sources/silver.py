@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from marketlake.sources.gold import cluster_by_partition
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -25,16 +26,25 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.parquet(path.rstrip("/")).columns
 
 
-def write_silver_hours(silver: DataFrame, path: str) -> None:
+def write_silver_hours(silver: DataFrame, path: str, files_per_hour: int = 1) -> None:
     """Replaces the Silver partitions present in ``silver``; others stay as they are.
 
     Rows are clustered by partition before the write so each hour is written by
-    one task as few files, instead of every task writing a file to every hour.
+    ``files_per_hour`` tasks as that many files, instead of every task writing
+    a file to every hour. Raise ``files_per_hour`` when an hour of Silver is
+    many times the target file size; rows of one hour are then spread over
+    that many writers by a hash of their content, hot assets included.
     Writing no rows changes nothing.
     """
+    rows = silver.select(*SILVER_COLUMNS)
+    keys = list(PARTITION_COLUMNS)
+    if files_per_hour > 1:
+        spread = F.pmod(F.xxhash64(*SILVER_COLUMNS), F.lit(files_per_hour))
+        rows = rows.withColumn("__file", spread)
+        keys.append("__file")
     (
-        silver.select(*SILVER_COLUMNS)
-        .repartition(*[F.col(c) for c in PARTITION_COLUMNS])
+        cluster_by_partition(rows, keys)
+        .drop("__file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
