@@ -265,20 +265,23 @@ FORECAST_SCHEMA = T.StructType(
 def holt_one_step(values: np.ndarray, alpha: float, beta: float) -> tuple[np.ndarray, float]:
     """Holt's linear trend: one-step-ahead predictions for each point and the next forecast.
 
-    ``predictions[i]`` is the forecast of ``values[i]`` made from the values
-    before it (NaN for the first point).
+    The level starts at the second value and the trend at the first
+    difference, so ``predictions[i]`` (from index 2 on) is made only from the
+    values before ``i``; earlier points have no prediction (NaN).
     """
     n = len(values)
     predictions = np.full(n, np.nan)
     if n == 0:
         return predictions, float("nan")
-    level, trend = values[0], 0.0
-    for i in range(1, n):
+    if n == 1:
+        return predictions, float(values[0])
+    level, trend = values[1], values[1] - values[0]
+    for i in range(2, n):
         predictions[i] = level + trend
         new_level = alpha * values[i] + (1.0 - alpha) * (level + trend)
         trend = beta * (new_level - level) + (1.0 - beta) * trend
         level = new_level
-    return predictions, level + trend
+    return predictions, float(level + trend)
 
 
 def _mape(actual: np.ndarray, predicted: np.ndarray) -> float:

@@ -17,7 +17,7 @@ from marketlake.functions.timeparse import previous_hour_date, previous_hour_hou
 from marketlake.operators.flatten import flatten_to_silver
 from marketlake.operators.joins import broadcast_if_small
 from marketlake.sources.silver import read_silver, write_silver_hours
-from marketlake.sources.tables import read_table, scratch_path
+from marketlake.sources.tables import materialize, read_table, scratch_path
 
 SKIP_REASON = "raw_partition_missing"
 
@@ -78,7 +78,7 @@ def run_hourly_schedule(triggers: DataFrame, bronze: DataFrame, silver_path: str
     started fire loaded; that final state is written in one dynamic overwrite
     instead of one job per fire. Returns the per-fire decisions.
     """
-    decisions = fire_decisions(triggers, bronze).persist()
+    decisions = materialize(fire_decisions(triggers, bronze))
     last_load = (
         decisions.where(F.col("status") == "started")
         .groupBy("ingest_date", "ingest_hour")
@@ -124,7 +124,7 @@ def missed_hours(triggers: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def catch_up(triggers: DataFrame, bronze: DataFrame, silver_path: str) -> DataFrame:
     """Reloads every missed hour from all of its files; returns the hours reloaded."""
-    hours = missed_hours(triggers, bronze).persist()
+    hours = materialize(missed_hours(triggers, bronze))
     files = bronze.join(broadcast_if_small(hours.select("ingest_date", "ingest_hour")), on=["ingest_date", "ingest_hour"], how="left_semi")
     rows = flatten_to_silver(files)
     if not rows.isEmpty():

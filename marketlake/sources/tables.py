@@ -25,17 +25,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private one is made when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; a private one is made only when none is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="marketlake-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
+
+    Used where a side-effecting or expensive step must run exactly once: the
+    result is read back from reliable storage, so a lost executor never
+    recomputes it, and no later plan can be served an older cached copy.
+    """
+    _checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder for job output.
 
