@@ -19,6 +19,11 @@ ISO_PATTERN = (
     r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 
+# The common, complete form: date, 'T' or space, seconds, optional fraction and
+# an explicit 'Z' or +HH:MM offset. Spark's own cast reads it exactly as written,
+# so only other spellings take the slower canonicalising path.
+FULL_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -46,7 +51,9 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     mi = F.when(part(3) == "", F.lit("00")).otherwise(part(3))
     ss = F.when(part(4) == "", F.lit("00")).otherwise(part(4))
     canonical = F.concat(part(1), F.lit("T"), hh, F.lit(":"), mi, F.lit(":"), ss, part(5), norm_offset)
-    return F.when(text.rlike(ISO_PATTERN), canonical.try_cast("timestamp"))
+    return F.when(text.rlike(FULL_ISO_PATTERN), text.try_cast("timestamp")).when(
+        text.rlike(ISO_PATTERN), canonical.try_cast("timestamp")
+    )
 
 
 def partition_hour_value(hour: Column | str) -> Column:

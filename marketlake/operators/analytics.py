@@ -135,8 +135,9 @@ def rolling_24h_avg_price(silver: DataFrame) -> DataFrame:
 
 def daily_close_rows(silver: DataFrame) -> DataFrame:
     """Each asset's last whole Silver row of every stored day."""
-    timed = with_event_time(silver).where(F.col("event_ts").isNotNull() & F.col("id").isNotNull())
-    return newest_per_key(timed, ["id", "ingest_date"], [F.col("event_ts").desc()], TIE_BREAK_COLUMNS)
+    timed = with_event_time(silver).where(F.col("id").isNotNull())
+    newest = newest_per_key(timed, ["id", "ingest_date"], [F.col("event_ts").desc_nulls_last()], TIE_BREAK_COLUMNS)
+    return newest.where(F.col("event_ts").isNotNull())
 
 
 def daily_close_snapshot(silver: DataFrame) -> DataFrame:
