@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import hashlib
 import json
@@ -43,7 +44,7 @@ def test_capture_lands_one_named_file_per_valid_response(spark, lake, tmp_path):
     assert rows.keys() == expected.keys()
     for rid, (resp, parsed) in expected.items():
         row = rows[rid]
-        ts = resp["fetched_at"].astimezone().astimezone(__import__("datetime").timezone.utc)
+        ts = resp["fetched_at"].astimezone(dt.timezone.utc)
         digest = hashlib.md5(resp["body"].encode("utf-8")).hexdigest()[:8]
         assert row.poll_id == f"markets_{ts:%Y%m%d_%H%M%S}_{digest}"
         assert (row.ingest_date, row.ingest_hour) == (f"{ts:%Y-%m-%d}", f"{ts:%H}")
@@ -75,7 +76,7 @@ def test_capture_to_gold_matches_python_rebuild(spark, lake, tmp_path):
     for rid, (resp, parsed) in _landed(con).items():
         if not isinstance(parsed, list):
             continue
-        ts = resp["fetched_at"].astimezone(__import__("datetime").timezone.utc)
+        ts = resp["fetched_at"].astimezone(dt.timezone.utc)
         for e in parsed:
             if not isinstance(e, dict) or e.get("id") is None or e.get("symbol") is None:
                 continue

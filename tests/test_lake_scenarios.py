@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -196,3 +197,27 @@ def test_compact_writes_one_file_per_partition(spark, tmp_path):
     for folder in glob.glob(f"{path}/ingest_date=*/ingest_hour=*"):
         assert len(glob.glob(f"{folder}/*.parquet")) == 1
     assert read_silver(spark, path).count() == rows + 1
+
+
+def test_file_listing_feeds_the_gate(spark, raw):
+    from marketlake.plans.orchestration import gate_partitions
+    from marketlake.sources.bronze import bronze_file_listing
+
+    listing = bronze_file_listing(spark, raw)
+    assert listing.count() == len(BRONZE_FILES)
+    assert {(r.ingest_date, r.ingest_hour) for r in listing.collect()} == set(HOURS)
+    utc = dt.timezone.utc
+    fires = spark.createDataFrame(
+        [(1, dt.datetime(2025, 2, 3, 8, 0, 30, tzinfo=utc)), (2, dt.datetime(2025, 2, 3, 10, 0, 30, tzinfo=utc))],
+        "trigger_id bigint, fired_at timestamp",
+    )
+    gate = {(r.ingest_date, r.ingest_hour): (r.status, r.reason) for r in gate_partitions(fires, listing).collect()}
+    assert gate == {("2025-02-03", "07"): ("started", None), ("2025-02-03", "09"): ("skipped", "raw_partition_missing")}
+
+
+def test_filter_ids_matches_exact_text(spark):
+    from marketlake.operators.ingest import filter_ids
+
+    rows = [("alpha", "usd"), ("alpha", "USD"), ("beta", "usd"), ("Alpha", "usd")]
+    df = spark.createDataFrame(rows, "id string, vs_currency string")
+    assert sorted(map(tuple, filter_ids(df, ["alpha", "alpha", "beta"], "usd").collect())) == [("alpha", "usd"), ("beta", "usd")]
