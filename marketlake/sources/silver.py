@@ -10,7 +10,6 @@ idempotent and leaves every other hour untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.schemas import PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from marketlake.sources.gold import cluster_by_partition
@@ -26,26 +25,24 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.parquet(path.rstrip("/")).columns
 
 
-def write_silver_hours(silver: DataFrame, path: str, files_per_hour: int = 1) -> None:
+def write_silver_hours(silver: DataFrame, path: str, one_file_per_hour: bool = False) -> None:
     """Replaces the Silver partitions present in ``silver``; others stay as they are.
 
-    Rows are clustered by partition before the write so each hour is written by
-    ``files_per_hour`` tasks as that many files, instead of every task writing
-    a file to every hour. Raise ``files_per_hour`` when an hour of Silver is
-    many times the target file size; rows of one hour are then spread over
-    that many writers by a hash of their content, hot assets included.
-    Writing no rows changes nothing.
+    Rows are grouped by hour partition before the write so that each task
+    writes few hour folders. By default the grouping is an adaptive rebalance:
+    small hours share a writer, and an hour far larger than the advisory
+    partition size is split across several writers (several files), so one
+    busy hour never lands in a single task. ``one_file_per_hour`` hashes every
+    hour to exactly one writer instead, for compaction. Writing no rows
+    changes nothing.
     """
     rows = silver.select(*SILVER_COLUMNS)
-    keys = list(PARTITION_COLUMNS)
-    if files_per_hour > 1:
-        spread = F.pmod(F.xxhash64(*SILVER_COLUMNS), F.lit(files_per_hour))
-        rows = rows.withColumn("__file", spread)
-        keys.append("__file")
+    if one_file_per_hour:
+        rows = cluster_by_partition(rows, PARTITION_COLUMNS)
+    else:
+        rows = rows.hint("rebalance", *PARTITION_COLUMNS)
     (
-        cluster_by_partition(rows, keys)
-        .drop("__file")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path.rstrip("/"))
