@@ -535,3 +535,24 @@ def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, chunks:
     return sums.where(F.col("n") >= min_buckets).select(
         "id_a", "id_b", F.col("n").cast("long").alias("n"), corr.alias("corr")
     )
+
+
+def hourly_vwap(silver: DataFrame) -> DataFrame:
+    """Volume-weighted mean price of each asset per hour.
+
+    Each sampled price is weighted by the quote's reported trading volume;
+    rows lacking a usable price or a positive volume carry no weight. Rows
+    are kept as in hourly Gold (id, symbol, date and integer hour present).
+    """
+    rows = hourly_rows(silver).where(
+        _valid_price() & F.col("total_volume").isNotNull() & ~F.isnan("total_volume") & (F.col("total_volume") > 0)
+    )
+    agg = rows.groupBy("id", "symbol", "ingest_date", "ingest_hour").agg(
+        F.sum(F.col("current_price") * F.col("total_volume")).alias("__pv"),
+        F.sum("total_volume").alias("volume"),
+        F.count(F.lit(1)).alias("samples"),
+    )
+    return agg.select(
+        "id", "symbol", "ingest_date", "ingest_hour",
+        (F.col("__pv") / F.col("volume")).alias("vwap"), "volume", "samples",
+    )

@@ -452,3 +452,11 @@ SELECT l.watchlist_id, d.ingest_date, l.listed, CAST(coalesce(s.seen, 0) AS BIGI
        coalesce(s.seen, 0) / l.listed AS coverage
 FROM listed l CROSS JOIN days d LEFT JOIN seen s ON s.watchlist_id = l.watchlist_id AND s.ingest_date = d.ingest_date
 """
+
+HOURLY_VWAP_SQL = f"""
+SELECT id, symbol, ingest_date, hour_no AS ingest_hour, sum(current_price * total_volume) / sum(total_volume) AS vwap,
+       sum(total_volume) AS volume, count(*) AS samples
+FROM {_HOURLY_ROWS}
+WHERE {_VALID_PRICE} AND total_volume IS NOT NULL AND NOT isnan(total_volume) AND total_volume > 0
+GROUP BY id, symbol, ingest_date, hour_no
+"""

@@ -90,6 +90,10 @@ def hourly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hourly_ohlc(silver(spark, tables_dir))
 
 
+def hourly_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_vwap(silver(spark, tables_dir))
+
+
 def hourly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hourly_price_change(silver(spark, tables_dir))
 
