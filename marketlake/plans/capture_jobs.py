@@ -8,7 +8,6 @@ rerunning a capture or replaying a batch lands nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators.ingest import DEFAULT_ENDPOINT, DEFAULT_SOURCE, capture_envelopes
 from marketlake.plans.gold_jobs import build_hourly
@@ -49,6 +48,3 @@ def capture_to_gold(spark: SparkSession, tables_dir: str, lake_base: str | None
     responses = read_table(spark, tables_dir, "responses")
     return capture_to_gold_paths(spark, responses, lake_base or scratch_path(spark, "lake"))
 
-
-def landed_count(manifest: DataFrame) -> int:
-    return manifest.where(F.col("written")).count()
