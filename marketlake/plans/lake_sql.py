@@ -103,3 +103,31 @@ JOIN daily_aggregates d ON d.id = l.id AND d.symbol = l.symbol AND d.ingest_date
 LEFT JOIN hours h ON h.id = d.id AND h.symbol = d.symbol AND h.ingest_date = d.ingest_date
 WHERE s.market_cap >= :min_market_cap
 """
+
+
+def _sql_text(value) -> str:
+    return str(value).replace("\\", "\\\\").replace("'", "\\'")
+
+
+def retire_table_partitions(spark: SparkSession, path: str, columns_ddl: str, partition_columns: list[str],
+                            partitions: list[tuple]) -> None:
+    """Empties the given partitions of the Parquet table at ``path``.
+
+    A temporary external catalog entry over the folder lets Spark apply its own
+    static-partition overwrite with no rows, which removes exactly those
+    partitions' data; the entry is dropped afterwards (the folder stays).
+    """
+    if not partitions:
+        return
+    name = f"retire_{abs(hash((path, tuple(partitions)))) % 10**10}"
+    register_table(spark, name, path, columns_ddl, partition_columns)
+    schema = spark.table(name).schema
+    data_columns = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name not in partition_columns
+    )
+    try:
+        for values in partitions:
+            spec = ", ".join(f"{c} = '{_sql_text(v)}'" for c, v in zip(partition_columns, values))
+            spark.sql(f"INSERT OVERWRITE TABLE `{name}` PARTITION ({spec}) SELECT {data_columns} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.gold import MissingColumnsError
 from marketlake.plans import gold_jobs, silver_jobs
 from marketlake.schemas import DAILY_GOLD_SCHEMA, HOURLY_GOLD_SCHEMA, SILVER_SCHEMA
-from marketlake.sources.bronze import read_bronze_files
+from marketlake.sources.bronze import bronze_file_schema, read_bronze_files
 from marketlake.sources.silver import read_silver, write_silver_hours
 from marketlake.streaming import jobs as streaming
 
@@ -221,3 +221,19 @@ def test_filter_ids_matches_exact_text(spark):
     rows = [("alpha", "usd"), ("alpha", "USD"), ("beta", "usd"), ("Alpha", "usd")]
     df = spark.createDataFrame(rows, "id string, vs_currency string")
     assert sorted(map(tuple, filter_ids(df, ["alpha", "alpha", "beta"], "usd").collect())) == [("alpha", "usd"), ("beta", "usd")]
+
+
+def test_incremental_refresh_drops_gold_hours_left_without_groups(spark, raw, tmp_path):
+    silver = str(tmp_path / "silver")
+    gold_path = str(tmp_path / "hourly")
+    _load_all(spark, raw, silver)
+    gold_jobs.build_hourly(spark, silver, gold_path)
+    # A reload of hour 08 whose only element has no symbol: the hour keeps no group.
+    reload = spark.read.schema(bronze_file_schema()).json(
+        spark.sparkContext.parallelize(['{"ingest_ts_utc":"2025-02-03T08:30:00Z","data":[{"id":"alpha","current_price":1}]}'])
+    ).withColumn("ingest_date", F.lit("2025-02-03")).withColumn("ingest_hour", F.lit("08"))
+    touched = silver_jobs.upsert_hours(reload, silver)
+    refreshed = gold_jobs.refresh_hourly_hours(spark, silver, gold_path, touched)
+    hours = {(r.ingest_date, r.ingest_hour) for r in refreshed.select("ingest_date", "ingest_hour").collect()}
+    assert hours == {("2025-02-03", 7), ("2025-02-04", 0)}
+    assert not os.path.isdir(f"{gold_path}/ingest_date=2025-02-03/ingest_hour=8")
