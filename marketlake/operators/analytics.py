@@ -556,3 +556,31 @@ def hourly_vwap(silver: DataFrame) -> DataFrame:
         "id", "symbol", "ingest_date", "ingest_hour",
         (F.col("__pv") / F.col("volume")).alias("vwap"), "volume", "samples",
     )
+
+
+def currency_cross_check(silver: DataFrame, base: str = "usd", tolerance_pct: float = 10.0) -> DataFrame:
+    """Implied exchange rates of each asset against the market rate of its hour.
+
+    For every asset quoted in the ``base`` currency and in another currency in
+    the same UTC hour, the ratio of its mean prices is the rate that asset
+    implies; the median of those ratios over all assets of the hour is the
+    market rate. An asset far from the market rate points at a quote filed
+    under the wrong currency. Symbols are pooled; currencies compare exactly.
+    """
+    keys = ["id", "ingest_date", "ingest_hour"]
+    rows = silver.withColumn("ingest_hour", partition_hour_value("ingest_hour")).where(
+        F.col("id").isNotNull() & F.col("ingest_date").isNotNull() & F.col("ingest_hour").isNotNull()
+        & F.col("vs_currency").isNotNull() & (F.col("current_price") > 0) & ~F.isnan("current_price")
+    )
+    means = rows.groupBy(*keys, "vs_currency").agg(F.avg("current_price").alias("price"))
+    base_prices = means.where(F.col("vs_currency") == F.lit(base)).select(*keys, F.col("price").alias("base_price"))
+    quoted = means.where(F.col("vs_currency") != F.lit(base)).join(base_prices, on=keys)
+    implied = quoted.select(*keys, F.col("vs_currency").alias("currency"), (F.col("price") / F.col("base_price")).alias("implied_rate"))
+    market = implied.groupBy("ingest_date", "ingest_hour", "currency").agg(
+        F.median("implied_rate").alias("market_rate"), F.count(F.lit(1)).alias("assets")
+    )
+    deviation = F.lit(100.0) * (F.col("implied_rate") / F.col("market_rate") - F.lit(1.0))
+    return implied.join(market, on=["ingest_date", "ingest_hour", "currency"]).select(
+        "id", "ingest_date", "ingest_hour", "currency", "implied_rate", "market_rate", "assets",
+        deviation.alias("deviation_pct"), (F.abs(deviation) > F.lit(tolerance_pct)).alias("suspect"),
+    )

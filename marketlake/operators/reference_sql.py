@@ -460,3 +460,24 @@ FROM {_HOURLY_ROWS}
 WHERE {_VALID_PRICE} AND total_volume IS NOT NULL AND NOT isnan(total_volume) AND total_volume > 0
 GROUP BY id, symbol, ingest_date, hour_no
 """
+
+CURRENCY_CROSS_CHECK_SQL = f"""
+WITH means AS (
+  SELECT id, ingest_date, {_H} AS ingest_hour, vs_currency, avg(current_price) AS price
+  FROM silver_quotes
+  WHERE id IS NOT NULL AND ingest_date IS NOT NULL AND {_H} IS NOT NULL AND vs_currency IS NOT NULL
+    AND current_price > 0 AND NOT isnan(current_price)
+  GROUP BY ALL
+), implied AS (
+  SELECT q.id, q.ingest_date, q.ingest_hour, q.vs_currency AS currency, q.price / b.price AS implied_rate
+  FROM means q JOIN means b ON b.id = q.id AND b.ingest_date = q.ingest_date AND b.ingest_hour = q.ingest_hour
+  WHERE b.vs_currency = 'usd' AND q.vs_currency <> 'usd'
+), market AS (
+  SELECT ingest_date, ingest_hour, currency, median(implied_rate) AS market_rate, count(*) AS assets
+  FROM implied GROUP BY ALL
+)
+SELECT i.id, i.ingest_date, i.ingest_hour, i.currency, i.implied_rate, m.market_rate, m.assets,
+       100.0 * (i.implied_rate / m.market_rate - 1.0) AS deviation_pct,
+       abs(100.0 * (i.implied_rate / m.market_rate - 1.0)) > 10.0 AS suspect
+FROM implied i JOIN market m USING (ingest_date, ingest_hour, currency)
+"""

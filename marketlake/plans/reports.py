@@ -110,6 +110,11 @@ def hourly_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hourly_vwap(silver(spark, tables_dir))
 
 
+def currency_cross_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's implied exchange rate per hour against the hour's market-wide median rate."""
+    return analytics.currency_cross_check(silver(spark, tables_dir))
+
+
 def hourly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mean price against the asset's previous hour with data."""
     return analytics.hourly_price_change(silver(spark, tables_dir))
