@@ -516,14 +516,18 @@ def hourly_log_returns(silver: DataFrame, currency: str = "usd") -> DataFrame:
     return prices.join(prev, on=["id", "bucket"]).select("id", "bucket", F.log(F.col("p") / F.col("p_prev")).alias("r"))
 
 
-def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, chunks: int = 16) -> DataFrame:
+def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, chunks: int | None = None) -> DataFrame:
     """Pearson correlation of every asset pair's hourly log returns in US dollars.
 
     Pairs use the buckets where both assets have a return. Instead of joining
-    assets pairwise per bucket, buckets are spread over ``chunks`` groups; each
-    group turns its returns into a dense bucket-by-asset matrix and emits its
-    pairwise co-moment sums once per pair, and the sums are added per pair.
+    assets pairwise per bucket, buckets are spread over ``chunks`` groups (the
+    session's shuffle parallelism by default, so longer histories spread over
+    more tasks); each group turns its returns into a dense bucket-by-asset
+    matrix and emits its pairwise co-moment sums once per pair, and the sums
+    are added per pair.
     """
+    if chunks is None:
+        chunks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     returns = hourly_log_returns(silver)
     chunked = returns.withColumn("__chunk", F.pmod(F.col("bucket"), F.lit(chunks)))
     stats = chunked.groupBy("__chunk").applyInPandas(_pair_stats, PAIR_STATS_SCHEMA)
