@@ -395,16 +395,20 @@ def mixed_currency_groups(silver: DataFrame) -> DataFrame:
 def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame:
     """For each scheduler fire, every asset's latest known price at or before the fire.
 
-    An as-of join without a cross join or a per-asset sort of raw rows:
-
-    1. quotes are reduced to the best quote per (asset, UTC hour), a partial
-       aggregate that collapses hot assets on the map side;
-    2. each asset's hourly bests carry forward over the hours up to its next
-       hour with data (one row per asset and hour), giving the latest quote
-       strictly before every hour;
-    3. fires join that table on their own hour, and separately join the raw
-       quotes of their own hour that are at or before the fire time;
-    4. the greater of the two candidates wins.
+    An as-of join with one scan of Silver, no cross join and no per-asset sort
+    of raw rows:
+
+    1. each quote meets the fires of its own UTC hour (a broadcast equi-join
+       on the hour; quotes in hours without a fire pass through unmatched);
+    2. one partial aggregate per (asset, hour, fire) keeps the hour's best
+       quote and, for the fire, the best quote at or before its time; this
+       collapses a hot asset on the map side;
+    3. the hourly bests become running bests per asset, carried over the hours
+       up to the asset's next hour with data (one row per asset and hour), so
+       every fire finds the latest quote from earlier hours by an equi-join;
+    4. the greater of the earlier-hour and same-hour candidates wins.
+
+    Ties on time go to the larger price, then the greater currency.
     """
     quote = F.struct("quote_ts", "current_price", "vs_currency")
     quotes = (
@@ -421,7 +425,15 @@ def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame
     )
     last_fire_hour = triggers.select(F.max(F.floor(F.unix_micros("fired_at") / F.lit(HOUR_MICROS)))).scalar()
 
-    best_per_hour = quotes.groupBy("id", "hour_no").agg(F.max(quote).alias("best"))
+    per_fire = quotes.join(fires, on="hour_no", how="left").groupBy("id", "hour_no", "trigger_id", "fired_at").agg(
+        F.max(quote).alias("hour_best"),
+        F.max(F.when(F.col("quote_ts") <= F.col("fired_at"), quote)).alias("fire_best"),
+    )
+    same_hour = per_fire.where(F.col("fire_best").isNotNull()).select(
+        "trigger_id", "fired_at", "id", F.col("fire_best").alias("best")
+    )
+
+    best_per_hour = per_fire.groupBy("id", "hour_no").agg(F.max("hour_best").alias("best"))
     w = Window.partitionBy("id").orderBy("hour_no")
     running = best_per_hour.withColumn("best", F.max("best").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     # The running best of a data hour is the latest quote before every later
@@ -434,12 +446,6 @@ def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame
     )
     earlier = fires.join(spans, on="hour_no").select("trigger_id", "fired_at", "id", "best")
 
-    same_hour = (
-        quotes.join(fires, on="hour_no")
-        .where(F.col("quote_ts") <= F.col("fired_at"))
-        .groupBy("trigger_id", "fired_at", "id")
-        .agg(F.max(quote).alias("best"))
-    )
     best = earlier.unionByName(same_hour).groupBy("trigger_id", "fired_at", "id").agg(F.max("best").alias("best"))
     age = F.floor((F.unix_micros("fired_at") - F.unix_micros(F.col("best.quote_ts"))) / F.lit(1_000_000))
     return best.select(
@@ -450,7 +456,6 @@ def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame
         age.cast("long").alias("age_seconds"),
     )
 
-
 PAIR_STATS_SCHEMA = T.StructType(
     [
         T.StructField("id_a", T.StringType()),
@@ -512,8 +517,13 @@ def hourly_log_returns(silver: DataFrame, currency: str = "usd") -> DataFrame:
         .groupBy("id", "bucket")
         .agg(F.avg("current_price").alias("p"))
     )
-    prev = prices.select("id", (F.col("bucket") + 1).alias("bucket"), F.col("p").alias("p_prev"))
-    return prices.join(prev, on=["id", "bucket"]).select("id", "bucket", F.log(F.col("p") / F.col("p_prev")).alias("r"))
+    # Each asset's hourly series is at most one row per hour, so the previous
+    # bucket comes from a window over that short series, not from a self-join.
+    w = Window.partitionBy("id").orderBy("bucket")
+    with_prev = prices.withColumn("__prev_bucket", F.lag("bucket").over(w)).withColumn("__p_prev", F.lag("p").over(w))
+    return with_prev.where(F.col("__prev_bucket") == F.col("bucket") - 1).select(
+        "id", "bucket", F.log(F.col("p") / F.col("__p_prev")).alias("r")
+    )
 
 
 def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, chunks: int | None = None) -> DataFrame:
