@@ -587,14 +587,21 @@ def currency_cross_check(silver: DataFrame, base: str = "usd", tolerance_pct: fl
         & F.col("vs_currency").isNotNull() & (F.col("current_price") > 0) & ~F.isnan("current_price")
     )
     means = rows.groupBy(*keys, "vs_currency").agg(F.avg("current_price").alias("price"))
-    base_prices = means.where(F.col("vs_currency") == F.lit(base)).select(*keys, F.col("price").alias("base_price"))
-    quoted = means.where(F.col("vs_currency") != F.lit(base)).join(base_prices, on=keys)
-    implied = quoted.select(*keys, F.col("vs_currency").alias("currency"), (F.col("price") / F.col("base_price")).alias("implied_rate"))
-    market = implied.groupBy("ingest_date", "ingest_hour", "currency").agg(
-        F.median("implied_rate").alias("market_rate"), F.count(F.lit(1)).alias("assets")
+    # Windows over an asset's few currencies in one hour, then over one hour's
+    # assets in one currency, replace the self-join and the join back.
+    per_asset_hour = Window.partitionBy(*keys)
+    base_price = F.max(F.when(F.col("vs_currency") == F.lit(base), F.col("price"))).over(per_asset_hour)
+    implied = (
+        means.withColumn("__base", base_price)
+        .where((F.col("vs_currency") != F.lit(base)) & F.col("__base").isNotNull())
+        .select(*keys, F.col("vs_currency").alias("currency"), (F.col("price") / F.col("__base")).alias("implied_rate"))
+    )
+    per_hour_currency = Window.partitionBy("ingest_date", "ingest_hour", "currency")
+    market = implied.withColumn("market_rate", F.median("implied_rate").over(per_hour_currency)).withColumn(
+        "assets", F.count(F.lit(1)).over(per_hour_currency)
     )
     deviation = F.lit(100.0) * (F.col("implied_rate") / F.col("market_rate") - F.lit(1.0))
-    return implied.join(market, on=["ingest_date", "ingest_hour", "currency"]).select(
+    return market.select(
         "id", "ingest_date", "ingest_hour", "currency", "implied_rate", "market_rate", "assets",
         deviation.alias("deviation_pct"), (F.abs(deviation) > F.lit(tolerance_pct)).alias("suspect"),
     )
