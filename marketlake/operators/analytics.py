@@ -21,6 +21,7 @@ from marketlake.functions.timeparse import (
     partition_hour_value,
 )
 from marketlake.operators.joins import broadcast_if_small
+from marketlake.sources.tables import materialize
 from marketlake.operators.gold import (
     TIE_BREAK_COLUMNS,
     daily_aggregates,
@@ -347,10 +348,15 @@ def snapshot_top_market_cap(silver: DataFrame, n: int = 10) -> DataFrame:
 def stale_assets(silver: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Assets whose latest quote is over ``max_age_hours`` older than the newest quote anywhere."""
     timed = with_event_time(silver).where(F.col("event_ts").isNotNull())
-    last = timed.groupBy("id").agg(F.max("event_ts").alias("last_seen"))
-    newest = last.select(F.max("last_seen")).scalar()
-    age_micros = F.unix_micros(newest) - F.unix_micros(F.col("last_seen"))
-    return last.where(F.col("last_seen") < newest - F.expr(f"INTERVAL {int(max_age_hours)} HOURS")).select(
+    # One row per asset, checkpointed so Silver is scanned once for both the
+    # per-asset times and the newest time overall.
+    last = materialize(timed.groupBy("id").agg(F.max("event_ts").alias("last_seen")))
+    newest = last.agg(F.max("last_seen")).first()[0]
+    if newest is None:
+        return last.where(F.lit(False)).select("id", "last_seen", F.lit(None).cast("double").alias("hours_stale"))
+    newest_col = F.lit(newest).cast("timestamp")
+    age_micros = F.unix_micros(newest_col) - F.unix_micros(F.col("last_seen"))
+    return last.where(F.col("last_seen") < newest_col - F.expr(f"INTERVAL {int(max_age_hours)} HOURS")).select(
         "id", "last_seen", (age_micros / F.lit(float(HOUR_MICROS))).alias("hours_stale")
     )
 

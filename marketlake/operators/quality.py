@@ -264,7 +264,7 @@ def watchlist_coverage(silver: DataFrame, watchlists: DataFrame) -> DataFrame:
     # Watchlists are configuration, one row per list, so the lists travel as one
     # array value to every stored day instead of through a join.
     lists = listed.select(F.collect_list(F.struct("watchlist_id", "listed"))).scalar()
-    days = silver.select("ingest_date").distinct()
+    days = seen_rows.select("ingest_date").distinct()
     grid = days.select("ingest_date", F.explode(lists).alias("w")).select(
         "ingest_date", F.col("w.watchlist_id").alias("watchlist_id"), F.col("w.listed").alias("listed")
     )
