@@ -199,15 +199,24 @@ def silver_null_profile(silver: DataFrame) -> DataFrame:
 
 
 def gold_rollup_check(silver: DataFrame) -> DataFrame:
-    """Whether hourly Gold adds up to daily Gold for every daily group."""
+    """Whether hourly Gold adds up to daily Gold for every daily group, both built from Silver."""
+    return rollup_check(hourly_aggregates(silver), daily_aggregates(silver))
+
+
+def rollup_check(hourly_gold: DataFrame, daily_gold: DataFrame) -> DataFrame:
+    """Compares hourly with daily Gold (as built or as stored) for every daily group.
+
+    Hourly rows are first reduced to one row per daily group, so the join is
+    between two tables of the daily grain.
+    """
     keys = ["id", "symbol", "ingest_date"]
-    hourly = hourly_aggregates(silver).groupBy(*keys).agg(
+    hourly = hourly_gold.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("hours"),
         F.sum("record_count").alias("hourly_count"),
         F.max("max_price").alias("__hmax"),
         F.min("min_price").alias("__hmin"),
     )
-    daily = daily_aggregates(silver).select(*keys, F.col("record_count").alias("daily_count"), "max_price", "min_price")
+    daily = daily_gold.select(*keys, F.col("record_count").alias("daily_count"), "max_price", "min_price")
     joined = daily.join(hourly, on=keys, how="left")
     return joined.select(
         *keys,
