@@ -46,18 +46,6 @@ ELEMENT_MEASURES = [f for f in ELEMENT_FIELDS if f not in TEXT_ELEMENT_FIELDS]
 
 ELEMENT_STRUCT = T.StructType([T.StructField(f, T.StringType()) for f in ELEMENT_FIELDS])
 
-# Fields of a Bronze envelope as written by the capture job.
-ENVELOPE_FIELDS = [
-    "source",
-    "base_url",
-    "endpoint",
-    "ingest_ts_utc",
-    "vs_currency",
-    "requested_ids",
-    "http_status",
-    "item_count",
-]
-
 BRONZE_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),

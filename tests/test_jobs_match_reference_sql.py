@@ -29,3 +29,12 @@ def test_job_matches_reference_sql(spark, lake, tmp_path, name):
     folder, con = lake
     df = _jobs(str(tmp_path))[name](spark, folder)
     assert_same_rows(df, con, oracle.oracle_queries()[name])
+
+
+def test_merge_of_silver_hours_matches_reference_sql(spark, lake):
+    from marketlake.operators.flatten import flatten_to_silver
+    from marketlake.plans.reports import bronze, silver
+
+    folder, con = lake
+    merged = silver_jobs.merge_silver_hours(silver(spark, folder), flatten_to_silver(bronze(spark, folder)))
+    assert_same_rows(merged, con, oracle.oracle_queries()["silver_hour_upsert"])
