@@ -66,3 +66,26 @@ def test_no_cross_products_anywhere(spark, sf_small):
         plan = _plan(fn(spark, sf_small))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
         assert "BatchEvalPython" not in plan, name
+
+
+def test_sql_over_registered_tables_prunes_partitions(spark, sf_small, tmp_path):
+    from marketlake.plans import gold_jobs, lake_sql, silver_jobs
+
+    silver_path = str(tmp_path / "silver")
+    gold_base = str(tmp_path / "gold")
+    silver_jobs.silver_backfill(spark, sf_small, silver_path)
+    gold_jobs.refresh_gold_paths(spark, silver_path, gold_base)
+    lake_sql.register_lake_tables(spark, silver_path, gold_base)
+    try:
+        df = lake_sql.run_sql(
+            spark,
+            "SELECT id, avg_price FROM hourly_aggregates WHERE ingest_date = :d AND ingest_hour = 7",
+            {"d": "2026-03-20"},
+        )
+        plan = _plan(df)
+        assert "PartitionFilters: [isnotnull(ingest_date" in plan and "(ingest_hour" in plan
+        silver_plan = _plan(lake_sql.run_sql(spark, "SELECT count(*) FROM silver WHERE ingest_hour = '07'"))
+        assert "PartitionFilters: [isnotnull(ingest_hour" in silver_plan
+    finally:
+        for name in lake_sql.LAKE_TABLES:
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
