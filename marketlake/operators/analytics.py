@@ -611,3 +611,35 @@ def currency_cross_check(silver: DataFrame, base: str = "usd", tolerance_pct: fl
         "id", "ingest_date", "ingest_hour", "currency", "implied_rate", "market_rate", "assets",
         deviation.alias("deviation_pct"), (F.abs(deviation) > F.lit(tolerance_pct)).alias("suspect"),
     )
+
+
+def snapshot_history(silver: DataFrame) -> DataFrame:
+    """Each asset's latest daily close as of every day, for point-in-time joins.
+
+    For every day from an asset's first stored day with a close to the last
+    stored day in Silver, the row is the asset's close of the latest stored day
+    at or before it; ``days_carried`` says how many days that close is old.
+    Closes are one row per asset and day, so each asset's series is short;
+    each close is spread over the days up to the asset's next close with a
+    sequence, without joining assets to a calendar.
+    """
+    closes = daily_close_rows(silver).withColumn("close_day", F.col("ingest_date").try_cast("date")).where(
+        F.col("close_day").isNotNull()
+    )
+    last_day = silver.select(F.max(F.col("ingest_date").try_cast("date"))).scalar()
+    w = Window.partitionBy("id").orderBy("close_day")
+    until = F.coalesce(F.date_sub(F.lead("close_day").over(w), 1), last_day)
+    spread = closes.withColumn("__until", until).where(F.col("__until") >= F.col("close_day"))
+    days = spread.withColumn("as_of_date", F.explode(F.sequence("close_day", "__until", F.expr("INTERVAL 1 DAY"))))
+    return days.select(
+        "as_of_date",
+        "id",
+        F.col("ingest_date").alias("close_date"),
+        F.datediff("as_of_date", "close_day").cast("int").alias("days_carried"),
+        "symbol",
+        "vs_currency",
+        "ingest_ts_utc",
+        "current_price",
+        "market_cap",
+        "market_cap_rank",
+    )

@@ -481,3 +481,17 @@ SELECT i.id, i.ingest_date, i.ingest_hour, i.currency, i.implied_rate, m.market_
        abs(100.0 * (i.implied_rate / m.market_rate - 1.0)) > 10.0 AS suspect
 FROM implied i JOIN market m USING (ingest_date, ingest_hour, currency)
 """
+
+SNAPSHOT_HISTORY_SQL = f"""
+WITH closes AS (
+  SELECT *, TRY_CAST(ingest_date AS DATE) AS close_day FROM {_DAILY_CLOSE_ROWS} WHERE TRY_CAST(ingest_date AS DATE) IS NOT NULL
+), last_day AS (
+  SELECT max(TRY_CAST(ingest_date AS DATE)) AS hi FROM silver_quotes
+), days AS (
+  SELECT id, CAST(unnest(generate_series(min(close_day), (SELECT hi FROM last_day), INTERVAL 1 DAY)) AS DATE) AS as_of_date
+  FROM closes GROUP BY id
+)
+SELECT d.as_of_date, d.id, c.ingest_date AS close_date, CAST(d.as_of_date - c.close_day AS INTEGER) AS days_carried,
+       c.symbol, c.vs_currency, c.ingest_ts_utc, c.current_price, c.market_cap, c.market_cap_rank
+FROM days d ASOF JOIN closes c ON d.id = c.id AND d.as_of_date >= c.close_day
+"""

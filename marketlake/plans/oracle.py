@@ -31,6 +31,7 @@ def oracle_queries() -> dict[str, str]:
         "hourly_ohlc": r.HOURLY_OHLC_SQL,
         "hourly_vwap": r.HOURLY_VWAP_SQL,
         "currency_cross_check": r.CURRENCY_CROSS_CHECK_SQL,
+        "snapshot_history": r.SNAPSHOT_HISTORY_SQL,
         "hourly_price_change": r.HOURLY_PRICE_CHANGE_SQL,
         "daily_price_change": r.DAILY_PRICE_CHANGE_SQL,
         "rolling_24h_avg_price": r.ROLLING_24H_AVG_PRICE_SQL,

@@ -135,6 +135,11 @@ def daily_close_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.daily_close_snapshot(silver(spark, tables_dir))
 
 
+def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's latest daily close as of every day up to the last stored day."""
+    return analytics.snapshot_history(silver(spark, tables_dir))
+
+
 def daily_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day movement of each asset's market-cap rank at its daily close."""
     return analytics.daily_rank_changes(silver(spark, tables_dir))
