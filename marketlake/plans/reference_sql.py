@@ -125,3 +125,28 @@ SELECT ingest_date, ingest_hour, CASE WHEN NOT loaded THEN 'never_loaded' ELSE '
        CAST(files AS BIGINT) AS files, CAST(late_files AS BIGINT) AS late_files
 FROM per_hour WHERE NOT loaded OR late_files > 0
 """
+
+_FLATTEN_FILES = f"""
+SELECT {_SILVER_ORDER} FROM (
+  SELECT ingest_ts_utc, ingest_date, ingest_hour, source, endpoint, vs_currency,
+         e.id AS id, e.symbol AS symbol, e.name AS name, {_MEASURE_COLS}
+  FROM (SELECT *, unnest(data) AS e FROM files WHERE len(data) > 0)
+  WHERE e.id IS NOT NULL
+)
+"""
+
+# Silver left behind by replaying the hour triggers: each started hour holds the
+# files that had landed by its last started fire.
+HOURLY_ORCHESTRATION_SILVER_SQL = f"""
+WITH loads AS (SELECT ingest_date, ingest_hour, max(fired_at) AS loaded_at FROM {_DECISIONS} WHERE started GROUP BY ALL),
+files AS (SELECT b.* FROM bronze_objects b JOIN loads l USING (ingest_date, ingest_hour) WHERE b.landed_at <= l.loaded_at)
+{_FLATTEN_FILES}
+"""
+
+# Silver left behind by the catch-up: every listed hour rebuilt from all of its files.
+CATCH_UP_SILVER_SQL = f"""
+WITH missed AS ({CATCH_UP_MISSED_HOURS_SQL}),
+files AS (SELECT b.* FROM bronze_objects b WHERE EXISTS (
+  SELECT 1 FROM missed m WHERE m.ingest_date = b.ingest_date AND m.ingest_hour = b.ingest_hour))
+{_FLATTEN_FILES}
+"""
