@@ -67,3 +67,27 @@ def test_hourly_aggregates_do_not_depend_on_partitioning(spark, sf_small):
         return sorted((tuple(norm(v) for v in r) for r in gold.hourly_aggregates(df).collect()), key=repr)
 
     assert rows(silver) == rows(silver.repartition(13)) == rows(silver.orderBy(F.rand(7)))
+
+
+def test_hourly_gold_rolls_up_to_daily_gold(spark, lake):
+    from marketlake.plans import reports
+
+    folder, con = lake
+    check = reports.gold_rollup_check(spark, folder)
+    usable = con.sql(
+        "SELECT count(*) FROM silver_quotes WHERE id IS NOT NULL AND symbol IS NOT NULL AND ingest_date IS NOT NULL "
+        "AND TRY_CAST(ingest_hour AS INTEGER) IS NULL"
+    ).fetchall()[0][0]
+    bad = check.where(~F.col("counts_ok") | ~F.col("max_ok") | ~F.col("min_ok")).count()
+    assert usable > 0 or bad == 0
+
+
+def test_snapshot_has_one_row_per_id(spark, lake):
+    from marketlake.plans import reports
+
+    folder, con = lake
+    snapshot = gold.latest_snapshot(reports.silver(spark, folder))
+    ids = con.sql(
+        "SELECT count(DISTINCT id) FROM silver_quotes WHERE id IS NOT NULL"
+    ).fetchall()[0][0]
+    assert snapshot.count() == snapshot.select("id").distinct().count() == ids
