@@ -1,12 +1,24 @@
 """Reading and writing the lake: tables, Bronze folders, Silver and Gold sinks."""
 
-from marketlake.sources.tables import read_table, scratch_path
-from marketlake.sources.bronze import read_bronze_files, write_bronze_envelopes
-from marketlake.sources.silver import read_silver, write_silver_hours
+from marketlake.sources.bronze import (
+    bronze_file_listing,
+    land_files,
+    read_bronze_files,
+    read_bronze_hours,
+    read_landed_envelopes,
+    write_bronze_envelopes,
+)
 from marketlake.sources.gold import write_daily_gold, write_hourly_gold, write_snapshot_file
+from marketlake.sources.silver import read_silver, write_silver_hours
+from marketlake.sources.tables import materialize, read_table, scratch_path
 
 __all__ = [
+    "bronze_file_listing",
+    "land_files",
+    "materialize",
     "read_bronze_files",
+    "read_bronze_hours",
+    "read_landed_envelopes",
     "read_silver",
     "read_table",
     "scratch_path",
