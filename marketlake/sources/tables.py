@@ -8,8 +8,6 @@ Spark pushes down into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +23,37 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private one is made only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; one below the warehouse is used only when none is set."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="marketlake-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def writer_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as the full URI that file writers on the executors need.
+
+    A path without a scheme belongs to the cluster's default file system, as in
+    Spark's own readers. Hadoop's names for S3 become the writers' ``s3://``.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return arrow_uri(hadoop_path.getFileSystem(conf).makeQualified(hadoop_path).toString())
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI in the spelling of Arrow's file systems."""
+    scheme, colon, rest = uri.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme == "file":
+        return f"file:///{rest.lstrip('/')}"
+    return scheme + colon + rest
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
 
@@ -52,8 +71,4 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     Jobs that are asked to run without an explicit output location write there,
     so intermediate tables live on storage every executor can reach.
     """
-    root = _checkpoint_root(spark)
-    path = f"{root}/marketlake/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{_checkpoint_root(spark)}/marketlake/{label}-{uuid.uuid4().hex[:12]}"
