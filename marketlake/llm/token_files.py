@@ -1,11 +1,11 @@
 """Token ids of a corpus in binary files, and reading them back.
 
-A file holds the ids of many documents in one array of little-endian unsigned 32-bit
-integers. Where each document ends, and which id it has, are two sorted lists of
+A file holds the ids of many documents in one array of little-endian unsigned integers,
+of 16 bits if all ids of the file fit, else of 32. Where each document ends, and which id it has, are two sorted lists of
 numbers, kept as Elias-Fano codes: about two bits a document plus the logarithm of the
 mean gap, with direct access to any entry, instead of 64-bit tables.
 
-Layout: ``TOKF``, a header of 8 unsigned 64-bit numbers (documents, tokens, documents
+Layout: ``TOKF``, a header of 9 unsigned 64-bit numbers (documents, tokens, bytes per token, documents
 without id, smallest id, and for ends and ids the largest value and the low bits), the
 token ids, then low and high bits of the ends, then low and high bits of the ids.
 """
@@ -28,7 +28,7 @@ from marketlake.llm.word_encoder import WordEncoder
 from marketlake.sources.tables import arrow_uri, materialize, writer_uri
 
 _MAGIC = b"TOKF"
-_HEADER = "<4s8Q"
+_HEADER = "<4s9Q"
 _BATCH_CHARS = 1 << 20
 
 
@@ -88,20 +88,22 @@ def pack(doc_ids: list[int | None], documents: list[np.ndarray]) -> bytes:
     base = int(known[0]) if len(known) else 0
     ends = EliasFano.encode(np.cumsum([len(d) for d in documents]))
     ids = EliasFano.encode(known - base)
-    tokens = np.concatenate([*documents, np.empty(0, "<u4")]).astype("<u4")
-    head = struct.pack(_HEADER, _MAGIC, len(documents), len(tokens), len(documents) - len(known), base % 2**64,
+    tokens = np.concatenate([*documents, np.empty(0, "<u4")])
+    width = 2 if tokens.max(initial=0) < 1 << 16 else 4
+    tokens = tokens.astype(f"<u{width}")
+    head = struct.pack(_HEADER, _MAGIC, len(documents), len(tokens), width, len(documents) - len(known), base % 2**64,
                         ends.largest, ends.low_bits, ids.largest, ids.low_bits)
     return head + tokens.tobytes() + bytes(ends) + bytes(ids)
 
 
 def unpack(data: bytes) -> tuple[list[int | None], EliasFano, np.ndarray]:
     """Ids, ends and token ids of a file made by :func:`pack`."""
-    magic, count, tokens, unknown, base, end_largest, end_bits, id_largest, id_bits = struct.unpack_from(_HEADER, data)
+    magic, count, tokens, width, unknown, base, end_largest, end_bits, id_largest, id_bits = struct.unpack_from(_HEADER, data)
     if magic != _MAGIC:
         raise ValueError("not a token file")
     rest = memoryview(data)[struct.calcsize(_HEADER):]
-    ids = np.frombuffer(rest[:4 * tokens], "<u4")
-    ends, rest = EliasFano.read(rest[4 * tokens:], count, end_largest, end_bits)
+    ids = np.frombuffer(rest[:width * tokens], f"<u{width}")
+    ends, rest = EliasFano.read(rest[width * tokens:], count, end_largest, end_bits)
     known, _ = EliasFano.read(rest, count - unknown, id_largest, id_bits)
     base -= 2**64 if base >= 2**63 else 0
     return [None] * unknown + [base + int(x) for x in known.decode()], ends, ids
@@ -195,7 +197,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 starts = np.concatenate([[0], ends])[:-1]
                 yield pd.DataFrame({
                     "doc_id": pd.array(doc_ids, "Int64"), "start": start + starts, "n_tokens": ends - starts,
-                    "ids_crc32": [zlib.crc32(tokens[i:j]) for i, j in zip(starts, ends)],
+                    "ids_crc32": [zlib.crc32(tokens[i:j].astype("<u4")) for i, j in zip(starts, ends)],
                 })
 
     names = (

@@ -11,7 +11,7 @@ import unicodedata
 
 import numpy as np
 import regex
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 _KEPT_WORDS = 4_000_000
 _UNITS_AT_ONCE = 2_000
@@ -36,6 +36,9 @@ class WordEncoder:
         if self.by_word:
             self.units_in = regex.compile(splits[0]["pattern"]["Regex"]).findall
             self.tokenizer.normalizer = normalizers.Sequence([])
+            # Units come here already cut, so the costly pattern need not run again.
+            self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
             vocabulary = layout["model"]["vocab"]
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
@@ -55,8 +58,9 @@ class WordEncoder:
         return [b"".join(map(ids_of, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        parts = {w: (w,) if w.isalpha() else self.units_in(w) for w in words}
-        new = list({u for units in parts.values() for u in units}.difference(self.units))
+        whole = [w for w in words if w.isalpha()]
+        parts = {w: self.units_in(w) for w in words.difference(whole)}
+        new = list(set(whole).union(*parts.values()).difference(self.units))
         groups = [" ".join(new[i:i + _UNITS_AT_ONCE]) for i in range(0, len(new), _UNITS_AT_ONCE)]
         ids = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
         if ids:
@@ -65,4 +69,5 @@ class WordEncoder:
             data = together.tobytes()
             self.units.update(zip(new, [data[i:j] for i, j in zip([0, *ends], ends)], strict=True))
         ids_of = self.units.__getitem__
+        self.words.update(zip(whole, map(ids_of, whole)))
         self.words.update({w: b"".join(map(ids_of, units)) for w, units in parts.items()})
