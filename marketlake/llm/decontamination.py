@@ -75,7 +75,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
         .select("id", "item", (F.col("place") - F.col("item_place")).alias("start")).distinct())
     aligned = (
         hits.join(items.withColumnRenamed("words", "item_words"), "item")
-        .join(doc_words.join(hits.select("id").distinct(), "id", "left_semi"), "id")
+        .join(texts.join(hits.select("id").distinct(), "id", "left_semi").select("id", text_words(F.col("text")).alias("words")), "id")
         .withColumn("first", F.greatest(F.col("start"), F.lit(0)))
         .withColumn("words_over", F.least(F.size("words"), F.col("start") + F.size("item_words")) - F.col("first"))
     )

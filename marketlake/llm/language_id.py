@@ -54,6 +54,7 @@ def learn(docs: DataFrame, texts_per_language: int = 2000, id_column: str = "doc
     """
     labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
         "text is not null and lang is not null")
+    # One row per language, like the model itself; so the texts need not move.
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("texts") < 1_000_000 * texts_per_language
 
@@ -70,7 +71,7 @@ def learn(docs: DataFrame, texts_per_language: int = 2000, id_column: str = "doc
             yield pd.DataFrame(rows, columns=["lang", "key", "n"])
 
     counted = (
-        labelled.join(sizes, "lang").where(share).select("lang", "text")
+        labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", "text")
         .mapInPandas(count, "lang string, key string, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(counted["lang"].unique())
