@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.piece_model import SPACE, PieceModel, read_model
-from marketlake.sources.tables import materialize
+from marketlake.sources.tables import scratch_path
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -108,7 +108,9 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
     needed = rows.where("length(text) > 0").select(
         "block", F.explode(F.array_distinct(F.regexp_extract_all(marked, F.lit(model.units), 0))).alias("word")).distinct()
-    needed = materialize(needed)
+    path = scratch_path(docs.sparkSession, "words")
+    needed.write.parquet(path)
+    needed = docs.sparkSession.read.parquet(path)
     words = needed.join(encode_words(needed.select("word").distinct(), model), "word").withColumn("is_text", F.lit(0))
     together = rows.withColumn("is_text", F.lit(1)).unionByName(words, allowMissingColumns=True)
     schema = rows.select(*inner.values(), F.array().cast("array<int>").alias("pieces")).schema
