@@ -39,23 +39,29 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
         .join(pieces, "piece", "left").where("id is not null or stop = start + 1")
     )
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("rank"), "stop", (-F.col("start")).alias("back"), "start", "id"))).alias("edges"))
-    # Of equal scores the leftmost merges first. Places between pieces: a merge removes the place inside its edge, if there is just one.
-    fold = """
-        aggregate(filter(edges, e -> e.id is not null and e.stop > e.start + 1), sequence(0, length(word)), (cuts, e) ->
-          if(array_position(cuts, e.start) > 0 and array_position(cuts, e.stop) = array_position(cuts, e.start) + 2,
-             array_remove(cuts, cuts[cast(array_position(cuts, e.start) as int)]), cuts))"""
-    folded = lattice.withColumn("cuts", F.expr(fold))
-    spelled = F.expr(f"""
-        flatten(transform(slice(cuts, 1, size(cuts) - 1), (start, i) -> transform(
-          slice(filter(edges, e -> e.start = start and e.stop = cuts[i + 1]), 1, 1), e -> e.id)))""")
+    # Of equal scores the leftmost merges first.
+    edge = F.struct((-F.col("score")).alias("rank"), "stop", (-F.col("start")).alias("back"), "start", "id")
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # Places between pieces, as bits of a number or, in long words, as an array. A merge removes the one place inside its edge.
+    inside = "shiftright(cuts, e.start + 1) & (shiftleft(1L, e.stop - e.start - 1) - 1)"
+    at_ends = "(shiftright(cuts, e.start) & shiftright(cuts, e.stop) & 1L) = 1L"
+    merging = "filter(edges, e -> e.id is not null and e.stop > e.start + 1)"
+    short = lattice.where("length(word) < 63").withColumn("cuts", F.expr(f"""
+        aggregate({merging}, shiftleft(1L, length(word) + 1) - 1, (cuts, e) ->
+          if({at_ends} and bit_count({inside}) = 1, cuts & ~shiftleft({inside}, e.start + 1), cuts))""")
+    ).select("word", F.expr(f"filter(edges, e -> {at_ends} and ({inside}) = 0L)").alias("kept"))
+    place = "array_position(cuts, e.start)"
+    long = lattice.where("length(word) >= 63").withColumn("cuts", F.expr(f"""
+        aggregate({merging}, sequence(0, length(word)), (cuts, e) ->
+          if({place} > 0 and array_position(cuts, e.stop) = {place} + 2, array_remove(cuts, cuts[cast({place} as int)]), cuts))""")
+    ).select("word", F.expr(f"filter(edges, e -> {place} > 0 and array_position(cuts, e.stop) = {place} + 1)").alias("kept"))
+    in_order = "sort_array(transform(kept, e -> struct(e.start, e.id)))"
     in_bytes = F.expr(f"""
-        flatten(transform(slice(cuts, 1, size(cuts) - 1), (start, i) -> if(
-          exists(edges, e -> e.start = start and e.stop = cuts[i + 1] and e.id is not null),
-          transform(slice(filter(edges, e -> e.start = start and e.stop = cuts[i + 1]), 1, 1), e -> e.id),
-          transform(sequence(1, octet_length(substring(word, start + 1, 1))), k -> {model.first_byte} + cast(
-            conv(substring(hex(encode(substring(word, start + 1, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) as int)))))""")
-    return folded.select("word", F.when(F.exists("edges", lambda e: e["id"].isNull()), in_bytes).otherwise(spelled).alias("pieces"))
+        flatten(transform({in_order}, e -> if(e.id is not null, array(e.id),
+          transform(sequence(1, octet_length(substring(word, e.start + 1, 1))), k -> {model.first_byte} + cast(
+            conv(substring(hex(encode(substring(word, e.start + 1, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) as int)))))""")
+    unknown = F.exists("kept", lambda e: e["id"].isNull())
+    return short.union(long).select("word", F.when(unknown, in_bytes).otherwise(F.expr(f"{in_order}.id")).alias("pieces"))
 
 
 def _look_up(columns: list[str], units: str):
@@ -100,7 +106,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     """
     model = read_model(model_file)
     docs = docs.drop("pieces")
-    blocks = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inner = {name: f"c{i}" for i, name in enumerate(docs.columns)}
     rows = docs.toDF(*inner.values())
     hashed = [F.col(c) for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
