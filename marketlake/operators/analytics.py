@@ -9,6 +9,8 @@ before anything is grouped by asset.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +21,9 @@ from marketlake.functions.timeparse import (
     hour_bucket_start,
     parse_iso_timestamp,
     partition_hour_value,
+    utc_date_text,
+    utc_hour_text,
 )
-from marketlake.operators.joins import broadcast_if_small
 from marketlake.sources.tables import materialize
 from marketlake.operators.gold import (
     TIE_BREAK_COLUMNS,
@@ -424,7 +427,7 @@ def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame
         .withColumn("hour_no", F.floor(F.unix_micros("quote_ts") / F.lit(HOUR_MICROS)))
         .select("id", "hour_no", "quote_ts", "current_price", "vs_currency")
     )
-    fires = broadcast_if_small(
+    fires = (
         triggers.select(
             "trigger_id", "fired_at", F.floor(F.unix_micros("fired_at") / F.lit(HOUR_MICROS)).alias("hour_no")
         )
@@ -558,7 +561,7 @@ def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, chunks:
 
 
 def hourly_vwap(silver: DataFrame) -> DataFrame:
-    """Volume-weighted mean price of each asset per hour.
+    """Volume-weighted mean price of each asset per hour and quote currency.
 
     Each sampled price is weighted by the quote's reported trading volume;
     rows lacking a usable price or a positive volume carry no weight. Rows
@@ -567,13 +570,13 @@ def hourly_vwap(silver: DataFrame) -> DataFrame:
     rows = hourly_rows(silver).where(
         _valid_price() & F.col("total_volume").isNotNull() & ~F.isnan("total_volume") & (F.col("total_volume") > 0)
     )
-    agg = rows.groupBy("id", "symbol", "ingest_date", "ingest_hour").agg(
+    agg = rows.groupBy("id", "symbol", "vs_currency", "ingest_date", "ingest_hour").agg(
         F.sum(F.col("current_price") * F.col("total_volume")).alias("__pv"),
         F.sum("total_volume").alias("volume"),
         F.count(F.lit(1)).alias("samples"),
     )
     return agg.select(
-        "id", "symbol", "ingest_date", "ingest_hour",
+        "id", "symbol", "vs_currency", "ingest_date", "ingest_hour",
         (F.col("__pv") / F.col("volume")).alias("vwap"), "volume", "samples",
     )
 
@@ -643,3 +646,21 @@ def snapshot_history(silver: DataFrame) -> DataFrame:
         "market_cap",
         "market_cap_rank",
     )
+
+
+def hourly_volume_profile(reports: DataFrame) -> DataFrame:
+    """Share of each asset's reported 24-hour volume by quote currency per UTC hour.
+
+    Repeated deliveries count once and reports without a finite volume of at least 0 not at all.
+    Each report already covers 24 hours, so a venue's reports within an hour are averaged, then venues are added
+    up. The share is NULL where the asset has no volume in the hour.
+    """
+    usable = reports.where((F.col("volume_24h") >= 0) & (F.col("volume_24h") < float("inf"))).select(
+        "report_id", F.col("asset_id").alias("id"), "venue", "volume_24h",
+        F.translate("quote_currency", ascii_uppercase, ascii_lowercase).alias("quote_currency"),
+        utc_date_text("reported_at").alias("ingest_date"), utc_hour_text("reported_at").cast("int").alias("ingest_hour"),
+    ).distinct()
+    keys = ["id", "ingest_date", "ingest_hour", "quote_currency"]
+    volumes = usable.groupBy(*keys, "venue").agg(F.avg("volume_24h").alias("volume")).groupBy(*keys).agg(F.sum("volume").alias("volume"))
+    total = F.sum("volume").over(Window.partitionBy("id", "ingest_date", "ingest_hour"))
+    return volumes.withColumn("share", F.col("volume") / F.nullif(total, F.lit(0.0)))

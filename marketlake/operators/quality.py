@@ -18,7 +18,6 @@ from marketlake.functions.timeparse import (
     utc_hour_text,
 )
 from marketlake.operators.gold import daily_aggregates, hourly_aggregates
-from marketlake.operators.joins import broadcast_if_small
 from marketlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 
 HOUR_MICROS = 3_600_000_000
@@ -30,7 +29,7 @@ def quarantine_bad_envelopes(bronze: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("corrupt_record").isNotNull(), F.lit("unreadable"))
         .when(F.col("data").isNull(), F.lit("not_a_list"))
-        .when(F.size("data") == 0, F.lit("empty"))
+        .when(F.array_size("data") == 0, F.lit("empty"))
         .when(F.forall("data", lambda e: e["id"].isNull()), F.lit("no_ids"))
     )
     return (
@@ -38,7 +37,7 @@ def quarantine_bad_envelopes(bronze: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select(
             "object_key", "ingest_date", "ingest_hour", "reason",
-            F.coalesce(F.size("data"), F.lit(0)).cast("int").alias("elements"),
+            F.coalesce(F.array_size("data"), F.lit(0)).cast("int").alias("elements"),
         )
     )
 
@@ -145,7 +144,7 @@ def silver_bronze_reconciliation(silver: DataFrame, bronze: DataFrame) -> DataFr
     """Per exact partition text, Silver rows against the rows its Bronze files would give."""
     keys = ["ingest_date", "ingest_hour"]
     expected = bronze.groupBy(*keys).agg(
-        F.sum(F.coalesce(F.size(F.filter("data", lambda e: e["id"].isNotNull())), F.lit(0))).cast("long").alias("expected_rows")
+        F.sum(F.coalesce(F.array_size(F.filter("data", lambda e: e["id"].isNotNull())), F.lit(0))).cast("long").alias("expected_rows")
     )
     held = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("silver_rows"))
     both = held.join(expected, on=keys, how="full_outer").select(
@@ -266,7 +265,7 @@ def watchlist_coverage(silver: DataFrame, watchlists: DataFrame) -> DataFrame:
     listed = members.groupBy("watchlist_id").agg(F.count(F.lit(1)).alias("listed"))
     seen_rows = silver.select("ingest_date", "id", "vs_currency").distinct()
     seen = (
-        seen_rows.join(broadcast_if_small(members), on=["id", "vs_currency"])
+        seen_rows.join(members, on=["id", "vs_currency"])
         .groupBy("watchlist_id", "ingest_date")
         .agg(F.count(F.lit(1)).alias("seen"))
     )

@@ -454,11 +454,11 @@ FROM listed l CROSS JOIN days d LEFT JOIN seen s ON s.watchlist_id = l.watchlist
 """
 
 HOURLY_VWAP_SQL = f"""
-SELECT id, symbol, ingest_date, hour_no AS ingest_hour, sum(current_price * total_volume) / sum(total_volume) AS vwap,
+SELECT id, symbol, vs_currency, ingest_date, hour_no AS ingest_hour, sum(current_price * total_volume) / sum(total_volume) AS vwap,
        sum(total_volume) AS volume, count(*) AS samples
 FROM {_HOURLY_ROWS}
 WHERE {_VALID_PRICE} AND total_volume IS NOT NULL AND NOT isnan(total_volume) AND total_volume > 0
-GROUP BY id, symbol, ingest_date, hour_no
+GROUP BY id, symbol, vs_currency, ingest_date, hour_no
 """
 
 CURRENCY_CROSS_CHECK_SQL = f"""
@@ -495,3 +495,16 @@ SELECT d.as_of_date, d.id, c.ingest_date AS close_date, CAST(d.as_of_date - c.cl
        c.symbol, c.vs_currency, c.ingest_ts_utc, c.current_price, c.market_cap, c.market_cap_rank
 FROM days d ASOF JOIN closes c ON d.id = c.id AND d.as_of_date >= c.close_day
 """
+
+HOURLY_VOLUME_PROFILE_SQL = """
+WITH reports AS (
+  SELECT DISTINCT report_id, asset_id AS id, venue, volume_24h, translate(quote_currency, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS quote_currency,
+         strftime(reported_at, '%Y-%m-%d') AS ingest_date, CAST(hour(reported_at) AS INT) AS ingest_hour
+  FROM pair_volumes WHERE volume_24h >= 0 AND isfinite(volume_24h)
+), venues AS (
+  SELECT id, ingest_date, ingest_hour, quote_currency, venue, avg(volume_24h) AS volume FROM reports GROUP BY ALL
+), volumes AS (
+  SELECT id, ingest_date, ingest_hour, quote_currency, sum(volume) AS volume FROM venues GROUP BY ALL
+)
+SELECT *, volume / nullif(sum(volume) OVER (PARTITION BY id, ingest_date, ingest_hour), 0) AS share FROM volumes
+"""

@@ -98,10 +98,10 @@ SELECT s.id, s.symbol, s.vs_currency, s.current_price AS latest_price, s.market_
        d.ingest_date AS last_day, d.avg_price AS last_day_avg_price, d.record_count AS last_day_quotes,
        h.hours_quoted AS last_day_hours_quoted
 FROM latest_snapshot s
-JOIN last_day l ON l.id = s.id AND l.symbol = s.symbol
-JOIN daily_aggregates d ON d.id = l.id AND d.symbol = l.symbol AND d.ingest_date = l.ingest_date
+LEFT JOIN last_day l ON l.id = s.id AND l.symbol = s.symbol
+LEFT JOIN daily_aggregates d ON d.id = l.id AND d.symbol = l.symbol AND d.ingest_date = l.ingest_date
 LEFT JOIN hours h ON h.id = d.id AND h.symbol = d.symbol AND h.ingest_date = d.ingest_date
-WHERE s.market_cap >= :min_market_cap
+WHERE coalesce(s.market_cap, 0) >= :min_market_cap
 """
 
 

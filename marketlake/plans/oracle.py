@@ -30,6 +30,7 @@ def oracle_queries() -> dict[str, str]:
         "ingest_receipts": r.INGEST_RECEIPTS_SQL,
         "hourly_ohlc": r.HOURLY_OHLC_SQL,
         "hourly_vwap": r.HOURLY_VWAP_SQL,
+        "hourly_volume_profile": r.HOURLY_VOLUME_PROFILE_SQL,
         "currency_cross_check": r.CURRENCY_CROSS_CHECK_SQL,
         "snapshot_history": r.SNAPSHOT_HISTORY_SQL,
         "hourly_price_change": r.HOURLY_PRICE_CHANGE_SQL,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.timeparse import previous_hour_date, previous_hour_hour
 from marketlake.operators.flatten import flatten_to_silver
-from marketlake.operators.joins import broadcast_if_small
 from marketlake.sources.silver import write_silver_hours
 from marketlake.sources.tables import materialize, read_table, scratch_path
 
@@ -60,7 +59,7 @@ def gate_partitions(triggers: DataFrame, bronze: DataFrame) -> DataFrame:
 def fire_decisions(triggers: DataFrame, bronze: DataFrame) -> DataFrame:
     """Each fire: target hour and 'started' when a file of it had landed by the fire time."""
     targets = fire_targets(triggers)
-    hours = broadcast_if_small(folder_hours(bronze))
+    hours = folder_hours(bronze)
     joined = targets.join(hours, on=["ingest_date", "ingest_hour"], how="left")
     started = F.coalesce(F.col("first_landed_at") <= F.col("fired_at"), F.lit(False))
     return joined.select(
@@ -84,7 +83,7 @@ def run_hourly_schedule(triggers: DataFrame, bronze: DataFrame, silver_path: str
         .groupBy("ingest_date", "ingest_hour")
         .agg(F.max("fired_at").alias("__loaded_at"))
     )
-    files = bronze.join(broadcast_if_small(last_load), on=["ingest_date", "ingest_hour"]).where(
+    files = bronze.join(last_load, on=["ingest_date", "ingest_hour"]).where(
         F.col("landed_at") <= F.col("__loaded_at")
     )
     rows = flatten_to_silver(files)
@@ -108,7 +107,7 @@ def missed_hours(triggers: DataFrame, bronze: DataFrame) -> DataFrame:
         .groupBy("ingest_date", "ingest_hour")
         .agg(F.max("fired_at").alias("__last_load"))
     )
-    per_hour = bronze.join(broadcast_if_small(loads), on=["ingest_date", "ingest_hour"], how="left").groupBy(
+    per_hour = bronze.join(loads, on=["ingest_date", "ingest_hour"], how="left").groupBy(
         "ingest_date", "ingest_hour"
     ).agg(
         F.count(F.lit(1)).alias("files"),
@@ -125,7 +124,7 @@ def missed_hours(triggers: DataFrame, bronze: DataFrame) -> DataFrame:
 def catch_up(triggers: DataFrame, bronze: DataFrame, silver_path: str) -> DataFrame:
     """Reloads every missed hour from all of its files; returns the hours reloaded."""
     hours = materialize(missed_hours(triggers, bronze))
-    files = bronze.join(broadcast_if_small(hours.select("ingest_date", "ingest_hour")), on=["ingest_date", "ingest_hour"], how="left_semi")
+    files = bronze.join(hours.select("ingest_date", "ingest_hour"), on=["ingest_date", "ingest_hour"], how="left_semi")
     rows = flatten_to_silver(files)
     if not rows.isEmpty():
         write_silver_hours(rows, silver_path)

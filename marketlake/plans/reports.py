@@ -274,3 +274,8 @@ def dedupe_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per watchlist and day: listed assets and those seen in Silver in the list's currency."""
     return quality.watchlist_coverage(silver(spark, tables_dir), watchlists(spark, tables_dir))
+
+
+def hourly_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each asset's reported 24-hour volume by quote currency per hour."""
+    return analytics.hourly_volume_profile(read_table(spark, tables_dir, "pair_volumes"))

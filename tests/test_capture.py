@@ -12,8 +12,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketlake.operators import ingest
 from marketlake.plans import capture_jobs, reports
+from marketlake.sources import bronze
 from marketlake.sources.tables import read_table
 
 NUMBER = re.compile(r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF][iI][nN][iI][tT][yY])\s*$")
@@ -136,3 +139,20 @@ def test_failed_captures_name_http_errors(spark, lake, status):
     failed = {r.response_id: r.reason for r in reports.failed_captures(spark, folder).collect()}
     for (rid,) in con.sql(f"SELECT DISTINCT response_id FROM responses WHERE http_status = {status}").fetchall():
         assert failed[rid] == "http_error"
+
+
+def test_landing_keeps_every_valid_response(spark, tmp_path):
+    # Made-up bodies; the first two arrive in the same second with the same content.
+    bodies = [("[]", True), ("[]", True), ('[1,\n null,\r\n {"id": "a"}]', True), ('{"a": 1, "a": 2}', True), ("[NaN]", True), ("null", True),
+              ("[1] x", False), ("{'a': 1}", False), ("", False), ("1, 2", False), (None, False), ('[{"id": "a"}', False)]
+    rows = [(i, "2026-03-16 09:00:00", "u", "usd" if i else "eur", "a", 200, body) for i, (body, _) in enumerate(bodies)]
+    responses = spark.createDataFrame(
+        rows, "response_id long, at string, base_url string, vs_currency string, requested_ids string, http_status long, body string"
+    ).withColumn("fetched_at", F.col("at").cast("timestamp")).drop("at")
+    valid = {i for i, (_, ok) in enumerate(bodies) if ok}
+    for _ in range(2):
+        capture_jobs.land_responses(responses, str(tmp_path / "raw"))
+        landed = bronze.read_landed_envelopes(spark, str(tmp_path / "raw")).collect()
+        assert sorted(r.response_id for r in landed) == sorted(valid)
+    assert len({r.poll_id for r in landed}) == len(valid) - 1
+    assert {r.response_id for r in ingest.failed_captures(responses).collect()} == set(range(len(bodies))) - valid
