@@ -41,8 +41,11 @@ def _quote(path: str) -> str:
 def register_table(spark: SparkSession, name: str, path: str, columns_ddl: str, partitions: list[str]) -> None:
     """(Re)creates an external Parquet table over ``path`` and recovers its partitions.
 
-    Dropping an external table removes only its catalog entry, never its files.
+    Dropping an external table removes only its catalog entry, never its files. A managed
+    table of that name holds its own data, so it is left alone and the call fails.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"table {name} is managed by the catalog; register under another name")
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     spark.sql(f"CREATE TABLE `{name}` ({columns_ddl}) USING parquet{partitioned} LOCATION '{_quote(path)}'")

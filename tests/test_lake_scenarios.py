@@ -237,3 +237,19 @@ def test_incremental_refresh_drops_gold_hours_left_without_groups(spark, raw, tm
     hours = {(r.ingest_date, r.ingest_hour) for r in refreshed.select("ingest_date", "ingest_hour").collect()}
     assert hours == {("2025-02-03", 7), ("2025-02-04", 0)}
     assert not os.path.isdir(f"{gold_path}/ingest_date=2025-02-03/ingest_hour=8")
+
+
+def test_registering_spares_managed_tables_and_replaces_external_ones(spark, tmp_path):
+    from marketlake.plans.lake_sql import register_table
+
+    path = str(tmp_path / "t")
+    spark.range(3).write.parquet(path)
+    for _ in range(2):
+        register_table(spark, "external_numbers", path, "id BIGINT", [])
+    assert spark.table("external_numbers").count() == 3
+    spark.range(5).write.mode("overwrite").saveAsTable("managed_numbers")
+    with pytest.raises(ValueError):
+        register_table(spark, "managed_numbers", path, "id BIGINT", [])
+    assert spark.table("managed_numbers").count() == 5
+    spark.sql("DROP TABLE managed_numbers")
+    spark.sql("DROP TABLE external_numbers")
