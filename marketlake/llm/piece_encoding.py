@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,76 +23,120 @@ from pyspark.sql import functions as F
 from marketlake.llm.piece_model import SPACE, PieceModel, read_model
 from marketlake.sources.tables import scratch_path
 
+_WORDS_AT_ONCE = 10_000
+
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Piece ids of distinct, non-empty words with ``▁`` for spaces: ``word, pieces``.
 
     The time for one word grows with the square of its length.
     """
+    ranks = {score: rank for rank, score in enumerate(sorted(set(model.scores.values()), reverse=True))}
     # As many rows as the model has pieces.
     pieces = F.broadcast(words.sparkSession.createDataFrame(
-        [(piece, i, float(model.scores[piece])) for piece, i in model.ids.items()], "piece string, id int, score double"))
+        [(piece, i, ranks[model.scores[piece]]) for piece, i in model.ids.items()], "piece string, id int, rank long"))
     longest = max(map(len, model.ids))
     edges = (
-        words.select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start"))
+        words.select("word").repartition("word")
+        .select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start"))
         .select("word", "start", F.explode(F.expr(f"sequence(start + 1, least(length(word), start + {longest}))")).alias("stop"))
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
         .join(pieces, "piece", "left").where("id is not null or stop = start + 1")
     )
-    # Of equal scores the leftmost merges first.
-    edge = F.struct((-F.col("score")).alias("rank"), "stop", (-F.col("start")).alias("back"), "start", "id")
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    # Places between pieces, as bits of a number or, in long words, as an array. A merge removes the one place inside its edge.
-    inside = "shiftright(cuts, e.start + 1) & (shiftleft(1L, e.stop - e.start - 1) - 1)"
-    at_ends = "(shiftright(cuts, e.start) & shiftright(cuts, e.stop) & 1L) = 1L"
-    merging = "filter(edges, e -> e.id is not null and e.stop > e.start + 1)"
-    short = lattice.where("length(word) < 63").withColumn("cuts", F.expr(f"""
-        aggregate({merging}, shiftleft(1L, length(word) + 1) - 1, (cuts, e) ->
-          if({at_ends} and bit_count({inside}) = 1, cuts & ~shiftleft({inside}, e.start + 1), cuts))""")
-    ).select("word", F.expr(f"filter(edges, e -> {at_ends} and ({inside}) = 0L)").alias("kept"))
+
+    def lattice(which: str, edge: str) -> DataFrame:
+        return edges.where(which).groupBy("word").agg(F.sort_array(F.collect_list(F.expr(edge))).alias("edges"))
+
+    # The best score merges first, of equal ones the leftmost. A merge removes the one place between pieces that is inside its edge.
+    # Places are bits of a number: ``ends`` has those at both ends of an edge, ``span`` those inside as well.
+    is_whole = "(cuts & e.ends) = e.ends and bit_count(cuts & e.span)"
+    short = lattice("length(word) < 63", """struct(
+        rank * 4096 + stop * 64 + stop - start as turn, shiftleft(1L, start) | shiftleft(1L, stop) as ends,
+        shiftleft(1L, stop + 1) - shiftleft(1L, start) as span, start, stop, id)""").withColumn("cuts", F.expr(f"""
+        aggregate(edges, shiftleft(1L, length(word) + 1) - 1, (cuts, e) -> if({is_whole} = 3, cuts & ~e.span | e.ends, cuts))""")
+    ).select("word", F.expr(f"transform(filter(edges, e -> {is_whole} = 2), e -> struct(e.start, e.id))").alias("kept"))
+    # In long words they are an array.
     place = "array_position(cuts, e.start)"
-    long = lattice.where("length(word) >= 63").withColumn("cuts", F.expr(f"""
-        aggregate({merging}, sequence(0, length(word)), (cuts, e) ->
+    long = lattice("length(word) >= 63", "struct(rank, stop, -start as back, start, id)").withColumn("cuts", F.expr(f"""
+        aggregate(filter(edges, e -> e.stop > e.start + 1), sequence(0, length(word)), (cuts, e) ->
           if({place} > 0 and array_position(cuts, e.stop) = {place} + 2, array_remove(cuts, cuts[cast({place} as int)]), cuts))""")
-    ).select("word", F.expr(f"filter(edges, e -> {place} > 0 and array_position(cuts, e.stop) = {place} + 1)").alias("kept"))
-    in_order = "sort_array(transform(kept, e -> struct(e.start, e.id)))"
+    ).select("word", F.expr(f"""transform(filter(edges, e -> {place} > 0 and array_position(cuts, e.stop) = {place} + 1),
+        e -> struct(e.start, e.id))""").alias("kept"))
     in_bytes = F.expr(f"""
-        flatten(transform({in_order}, e -> if(e.id is not null, array(e.id),
+        flatten(transform(kept, e -> if(e.id is not null, array(e.id),
           transform(sequence(1, octet_length(substring(word, e.start + 1, 1))), k -> {model.first_byte} + cast(
             conv(substring(hex(encode(substring(word, e.start + 1, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) as int)))))""")
     unknown = F.exists("kept", lambda e: e["id"].isNull())
-    return short.union(long).select("word", F.when(unknown, in_bytes).otherwise(F.expr(f"{in_order}.id")).alias("pieces"))
+    return short.union(long).withColumn("kept", F.sort_array("kept")).select(
+        "word", F.when(unknown, in_bytes).otherwise(F.col("kept.id")).alias("pieces"))
+
+
+def _is_plain(text: str) -> bool:
+    """Whether single spaces part the text's words, so that each can be cut on its own."""
+    return not ("  " in text or SPACE in text or text[0] == " " or text[-1] == " ")
+
+
+def _list_units(units: str):
+    """Lists the distinct units of the texts of each block."""
+
+    def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units_in = regex.compile(units).findall
+        words: dict[int, set[str]] = {}
+        found: dict[int, set[str]] = {}
+        for batch in batches:
+            for block, text in zip(batch["block"].to_pylist(), batch["text"].to_pylist()):
+                if _is_plain(text):
+                    words.setdefault(block, set()).update(text.split(" "))
+                else:
+                    found.setdefault(block, set()).update(units_in(SPACE + text.replace(" ", SPACE)))
+        for block in words.keys() | found.keys():
+            distinct = found.pop(block, set())
+            for word in words.pop(block, ()):
+                distinct.update(units_in(SPACE + word))
+            listed = list(distinct)
+            for i in range(0, len(listed), _WORDS_AT_ONCE):
+                part = pa.array(listed[i:i + _WORDS_AT_ONCE], pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), part], ["block", "word"])
+
+    return list_units
 
 
 def _look_up(columns: list[str], units: str):
     """Encodes the texts of each block with the words that come before them."""
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units_in, block = regex.compile(units).findall, None
         ids_of: dict[str, bytes] = {}
         known: dict[str, bytes] = {}
 
-        def encode(text: str | None) -> np.ndarray:
+        def encode(text: str | None) -> bytes:
             if not text:
-                return np.empty(0, np.int32)
-            if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
-                found = b"".join(map(ids_of.__getitem__, units_in(SPACE + text.replace(" ", SPACE))))
-            else:
-                words = text.split(" ")
-                for word in set(words).difference(known):
-                    known[word] = b"".join(map(ids_of.__getitem__, units_in(SPACE + word)))
-                found = b"".join(map(known.__getitem__, words))
-            return np.frombuffer(found, np.int32)
+                return b""
+            if not _is_plain(text):
+                return b"".join(map(ids_of.__getitem__, units_in(SPACE + text.replace(" ", SPACE))))
+            words = text.split(" ")
+            for word in set(words).difference(known):
+                known[word] = b"".join(map(ids_of.__getitem__, units_in(SPACE + word)))
+            return b"".join(map(known.__getitem__, words))
 
         for batch in batches:
-            for number, rows in batch.groupby("block", sort=True):
-                if number != block:
-                    block, ids_of, known = number, {}, {}
-                is_word = rows["is_text"] == 0
-                ids_of.update((w, np.asarray(p, np.int32).tobytes()) for w, p in zip(rows["word"][is_word], rows["pieces"][is_word]))
-                texts = rows[~is_word]
+            numbers = batch["block"].to_numpy()
+            starts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist()]
+            for start, stop in zip(starts, [*starts[1:], len(numbers)]):
+                if numbers[start] != block:
+                    block, ids_of, known = numbers[start], {}, {}
+                rows = batch.slice(start, stop - start)
+                n_words = len(rows) - int(rows["is_text"].to_numpy().sum())
+                words, texts = rows.slice(0, n_words), rows.slice(n_words)
+                ends = (4 * np.cumsum(words["pieces"].value_lengths().to_numpy())).tolist()
+                data = words["pieces"].flatten().to_numpy().tobytes()
+                ids_of.update(zip(words["word"].to_pylist(), [data[i:j] for i, j in zip([0, *ends], ends)]))
                 if len(texts):
-                    yield texts[columns].assign(pieces=[encode(t) for t in texts["text"]])
+                    encoded = [encode(t) for t in texts["text"].to_pylist()]
+                    offsets = np.cumsum([0, *map(len, encoded)]) // 4
+                    pieces = pa.ListArray.from_arrays(
+                        pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+                    yield pa.RecordBatch.from_arrays([*(texts[c] for c in columns), pieces], [*columns, "pieces"])
 
     return look_up
 
@@ -111,18 +155,21 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     rows = docs.toDF(*inner.values())
     hashed = [F.col(c) for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     rows = rows.withColumn("text", F.col(inner[text_column])).withColumn("block", F.pmod(F.xxhash64(*hashed), F.lit(blocks)).cast("int"))
-    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    needed = rows.where("length(text) > 0").select(
-        "block", F.explode(F.array_distinct(F.regexp_extract_all(marked, F.lit(model.units), 0))).alias("word")).distinct()
+    needed = (
+        rows.where("length(text) > 0").select("block", "text").repartition(blocks, "block")
+        .mapInArrow(_list_units(model.units), "block int, word string")
+        .groupBy("word").agg(F.collect_list("block").alias("in_blocks"))
+    )
     path = scratch_path(docs.sparkSession, "words")
     needed.write.parquet(path)
     needed = docs.sparkSession.read.parquet(path)
-    words = needed.join(encode_words(needed.select("word").distinct(), model), "word").withColumn("is_text", F.lit(0))
+    words = needed.join(encode_words(needed, model), "word").select(
+        F.explode("in_blocks").alias("block"), "word", "pieces", F.lit(0).alias("is_text"))
     together = rows.withColumn("is_text", F.lit(1)).unionByName(words, allowMissingColumns=True)
     schema = rows.select(*inner.values(), F.array().cast("array<int>").alias("pieces")).schema
     return (
         together.repartition(blocks, "block").sortWithinPartitions("block", "is_text")
-        .mapInPandas(_look_up(list(inner.values()), model.units), schema).toDF(*inner, "pieces")
+        .mapInArrow(_look_up(list(inner.values()), model.units), schema).toDF(*inner, "pieces")
     )
 
 
