@@ -36,8 +36,10 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(words.sparkSession.createDataFrame(
         [(piece, i, ranks[model.scores[piece]]) for piece, i in model.ids.items()], "piece string, id int, rank long"))
     longest = max(map(len, model.ids))
+    # Words grow manyfold as edges, so their partitions must not be merged for being small.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = (
-        words.select("word").repartition("word")
+        words.select("word").repartition(tasks, "word")
         .select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start"))
         .select("word", "start", F.explode(F.expr(f"sequence(start + 1, least(length(word), start + {longest}))")).alias("stop"))
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
@@ -52,7 +54,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     is_whole = "(cuts & e.ends) = e.ends and bit_count(cuts & e.span)"
     short = lattice("length(word) < 63", """struct(
         rank * 4096 + stop * 64 + stop - start as turn, shiftleft(1L, start) | shiftleft(1L, stop) as ends,
-        shiftleft(1L, stop + 1) - shiftleft(1L, start) as span, start, stop, id)""").withColumn("cuts", F.expr(f"""
+        shiftleft(1L, stop + 1) - shiftleft(1L, start) as span, start, id)""").withColumn("cuts", F.expr(f"""
         aggregate(edges, shiftleft(1L, length(word) + 1) - 1, (cuts, e) -> if({is_whole} = 3, cuts & ~e.span | e.ends, cuts))""")
     ).select("word", F.expr(f"transform(filter(edges, e -> {is_whole} = 2), e -> struct(e.start, e.id))").alias("kept"))
     # In long words they are an array.
