@@ -4,6 +4,8 @@ Subcommands:
 
     land RESPONSES RAW             land captured responses (Parquet) as Bronze files
     load-hour RAW SILVER DATE HOUR flatten one Bronze hour into its Silver partition
+    load-previous-hour RAW SILVER  the same for the UTC hour before the current one
+    catch-up RAW SILVER FIRES      reload hours that the fires (Parquet: trigger_id, fired_at) missed
     backfill RAW SILVER            flatten all Bronze; each hour replaces its partition
     refresh-gold SILVER GOLD       rebuild hourly, daily and snapshot Gold
     register SILVER GOLD           register the four tables in the session catalog
@@ -30,6 +32,13 @@ def _parser() -> argparse.ArgumentParser:
     hour.add_argument("silver")
     hour.add_argument("date")
     hour.add_argument("hour")
+    previous = sub.add_parser("load-previous-hour", help="load the UTC hour before the current one into Silver")
+    previous.add_argument("raw")
+    previous.add_argument("silver")
+    late = sub.add_parser("catch-up", help="reload the hours that the hourly loads missed or loaded too early")
+    late.add_argument("raw")
+    late.add_argument("silver")
+    late.add_argument("fires")
     backfill = sub.add_parser("backfill", help="load every Bronze hour into Silver")
     backfill.add_argument("raw")
     backfill.add_argument("silver")
@@ -49,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def run(args: list[str], spark: SparkSession | None = None) -> dict:
     """Runs one subcommand and returns a small JSON-ready summary."""
-    from marketlake.plans import capture_jobs, gold_jobs, lake_sql, silver_jobs
+    from marketlake.plans import capture_jobs, gold_jobs, lake_sql, orchestration, silver_jobs
     from marketlake.sources.bronze import read_bronze_files
     from marketlake.streaming import jobs
 
@@ -60,6 +69,11 @@ def run(args: list[str], spark: SparkSession | None = None) -> dict:
         return {"landed": manifest.where("written").count()}
     if opts.command == "load-hour":
         return {"written": silver_jobs.bronze_to_silver(spark, opts.raw, opts.silver, opts.date, opts.hour)}
+    if opts.command == "load-previous-hour":
+        return {"written": silver_jobs.load_previous_hour(spark, opts.raw, opts.silver)}
+    if opts.command == "catch-up":
+        hours = orchestration.catch_up(spark.read.parquet(opts.fires), read_bronze_files(spark, opts.raw), opts.silver)
+        return {"reloaded": [f"{h.ingest_date} {h.ingest_hour}" for h in hours.collect()]}
     if opts.command == "backfill":
         silver_jobs.backfill(read_bronze_files(spark, opts.raw), opts.silver)
         return {"done": True}

@@ -227,13 +227,7 @@ EMA_SCHEMA = T.StructType(
 def _ema_of_series(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ingest_date", "ingest_hour"], kind="mergesort")
-        values = pdf["avg_price"].to_numpy(dtype="float64")
-        ema = np.empty_like(values)
-        level = values[0] if len(values) else 0.0
-        for i, v in enumerate(values):
-            level = v if i == 0 else alpha * v + (1.0 - alpha) * level
-            ema[i] = level
-        pdf = pdf.assign(ema=ema)
+        pdf = pdf.assign(ema=pdf["avg_price"].ewm(alpha=alpha, adjust=False).mean())
         return pdf[["id", "symbol", "ingest_date", "ingest_hour", "avg_price", "ema"]]
 
     return run
@@ -251,20 +245,12 @@ def hourly_price_ema(silver: DataFrame, span: int = 24) -> DataFrame:
     return series.groupBy("id", "symbol").applyInPandas(_ema_of_series(alpha), EMA_SCHEMA)
 
 
-FORECAST_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("last_ingest_date", T.StringType()),
-        T.StructField("last_ingest_hour", T.IntegerType()),
-        T.StructField("last_avg_price", T.DoubleType()),
-        T.StructField("forecast_hour_start", T.TimestampType()),
-        T.StructField("forecast_price", T.DoubleType()),
-        T.StructField("history_hours", T.LongType()),
-        T.StructField("backtest_mape", T.DoubleType()),
-        T.StructField("naive_mape", T.DoubleType()),
-    ]
+FORECAST_SCHEMA = (
+    "id string, vs_currency string, last_ingest_date string, last_ingest_hour int, last_avg_price double, "
+    "forecast_price double, history_hours long, backtest_mape double, naive_mape double"
 )
+#: Weights of the newest hour in the moving averages to choose from; 1 is "same as last hour".
+FORECAST_WEIGHTS = (1.0, 0.5, 0.2, 0.1, 0.05)
 
 
 def holt_one_step(values: np.ndarray, alpha: float, beta: float) -> tuple[np.ndarray, float]:
@@ -296,44 +282,48 @@ def _mape(actual: np.ndarray, predicted: np.ndarray) -> float:
     return float(np.mean(np.abs((actual[mask] - predicted[mask]) / actual[mask])) * 100.0)
 
 
-def _forecast_series(alpha: float, beta: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bucket", kind="mergesort")
-        values = pdf["avg_price"].to_numpy(dtype="float64")
-        predictions, nxt = holt_one_step(values, alpha, beta)
-        naive = np.concatenate([[np.nan], values[:-1]]) if len(values) else values
-        last = pdf.iloc[-1]
-        return pd.DataFrame(
-            {
-                "id": [last["id"]],
-                "symbol": [last["symbol"]],
-                "last_ingest_date": [last["ingest_date"]],
-                "last_ingest_hour": [int(last["ingest_hour"])],
-                "last_avg_price": [float(last["avg_price"])],
-                "forecast_hour_start": [last["bucket"] + pd.Timedelta(hours=1)],
-                "forecast_price": [float(nxt)],
-                "history_hours": [len(values)],
-                "backtest_mape": [_mape(values, predictions)],
-                "naive_mape": [_mape(values, naive)],
-            }
-        )
-
-    return run
-
-
-def hourly_price_forecast(silver: DataFrame, alpha: float = 0.5, beta: float = 0.1) -> DataFrame:
-    """Next-hour mean price of each asset from its hourly Gold series (Holt's linear trend).
-
-    Each row also reports the model's one-step-ahead mean absolute percentage
-    error over the asset's own history, beside that of the naive "same as last
-    hour" forecast, so the forecast's quality is measured on held-out points.
+def _forecast_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["ingest_date", "ingest_hour"], kind="mergesort")
+    prices = pdf["avg_price"]
+    values = prices.to_numpy(dtype="float64")
+    options = []
+    for weight in FORECAST_WEIGHTS:
+        level = prices.ewm(alpha=weight, adjust=False).mean().to_numpy()
+        options.append((np.concatenate([[np.nan], level[:-1]]), float(level[-1])))
+    options.append(holt_one_step(values, alpha=0.5, beta=0.1))
+    half = len(values) // 2
+    errors = [_mape(values[2:half], predicted[2:half]) for predicted, _ in options]
+    predicted, ahead = options[0 if np.isnan(errors).any() else int(np.argmin(errors))]
+    last = pdf.iloc[-1]
+    return pd.DataFrame({
+        "id": [last["id"]],
+        "vs_currency": [last["vs_currency"]],
+        "last_ingest_date": [last["ingest_date"]],
+        "last_ingest_hour": [int(last["ingest_hour"])],
+        "last_avg_price": [values[-1]],
+        "forecast_price": [ahead],
+        "history_hours": [len(values)],
+        "backtest_mape": [_mape(values[half:], predicted[half:])],
+        "naive_mape": [_mape(values[half:], options[0][0][half:])],
+    })
+
+
+def hourly_price_forecast(silver: DataFrame) -> DataFrame:
+    """Next-hour mean price of each asset in each quote currency, from its hourly means.
+
+    For every series the earlier half of its hours chooses between "same as last hour",
+    moving averages and a linear trend. ``backtest_mape`` is the choice's mean error in
+    percent over the later half, beside that of "same as last hour" (``naive_mape``).
     """
-    hourly = hourly_aggregates(silver).where(F.col("avg_price").isNotNull() & ~F.isnan("avg_price"))
-    series = hourly.withColumn("bucket", hour_bucket_start("ingest_date", "ingest_hour")).where(
-        F.col("bucket").isNotNull()
-    )
-    series = series.select("id", "symbol", "ingest_date", "ingest_hour", "avg_price", "bucket")
-    return series.groupBy("id", "symbol").applyInPandas(_forecast_series(alpha, beta), FORECAST_SCHEMA)
+    hour = ["id", "vs_currency", "ingest_date", F.col("ingest_hour").try_cast("int").alias("ingest_hour")]
+    series = (
+        silver.where("id is not null and current_price is not null and not isnan(current_price)")
+        .groupBy(*hour).agg(F.avg("current_price").alias("avg_price"))
+        .where(hour_bucket_start("ingest_date", "ingest_hour").isNotNull())
+    )
+    found = series.groupBy("id", "vs_currency").applyInPandas(_forecast_series, FORECAST_SCHEMA)
+    start = hour_bucket_start("last_ingest_date", "last_ingest_hour") + F.expr("INTERVAL 1 HOUR")
+    return found.withColumn("forecast_hour_start", start)
 
 
 def snapshot_top_market_cap(silver: DataFrame, n: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.timeparse import previous_hour_date, previous_hour_hour
 from marketlake.operators.flatten import flatten_to_silver
-from marketlake.sources.silver import write_silver_hours
+from marketlake.sources.silver import read_silver_if_any, write_silver_hours
 from marketlake.sources.tables import materialize, read_table, scratch_path
 
 SKIP_REASON = "raw_partition_missing"
@@ -131,6 +131,29 @@ def catch_up(triggers: DataFrame, bronze: DataFrame, silver_path: str) -> DataFr
     return hours
 
 
+def replay_and_catch_up(triggers: DataFrame, bronze: DataFrame, silver_path: str) -> DataFrame:
+    """Replays the schedule into an empty Silver folder, then catches up.
+
+    One row per Bronze folder hour: its ``files``, the ``loads`` by fires, and the Silver rows
+    it had before (``scheduled_rows``) and after (``final_rows``) the catch-up. ``bronze`` can be
+    the files of a Bronze folder as ``read_bronze_files`` gives them.
+    """
+    hour = ["ingest_date", "ingest_hour"]
+
+    def silver_rows(name: str) -> DataFrame:
+        silver = read_silver_if_any(bronze.sparkSession, silver_path)
+        return materialize(silver.groupBy(*hour).agg(F.count("*").alias(name)))
+
+    fires = run_hourly_schedule(triggers, bronze, silver_path)
+    loads = fires.where("status = 'started'").groupBy(*hour).agg(F.count("*").alias("loads"))
+    scheduled = silver_rows("scheduled_rows")
+    catch_up(triggers, bronze, silver_path)
+    joined = bronze.groupBy(*hour).agg(F.count_distinct("object_key").alias("files"))
+    for counts in (loads, scheduled, silver_rows("final_rows")):
+        joined = joined.join(counts, hour, "left")
+    return joined.fillna(0, ["loads", "scheduled_rows", "final_rows"])
+
+
 def catch_up_missed_hours(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
     """Finds and reloads the hours the hourly schedule missed, from the lake's tables."""
     triggers = read_table(spark, tables_dir, "hour_triggers")

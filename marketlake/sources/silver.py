@@ -9,6 +9,7 @@ idempotent and leaves every other hour untouched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schemas import PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
@@ -21,8 +22,26 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names stored in the files themselves (no declared schema applied)."""
-    return spark.read.parquet(path.rstrip("/")).columns
+    """Column names stored in the files themselves (no declared schema applied).
+
+    A store without files lacks no column.
+    """
+    try:
+        return spark.read.parquet(path.rstrip("/")).columns
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return SILVER_COLUMNS
+
+
+def read_silver_if_any(spark: SparkSession, path: str) -> DataFrame:
+    """Silver, or no rows where nothing has been written yet."""
+    try:
+        return read_silver(spark, path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def write_silver_hours(silver: DataFrame, path: str, one_file_per_hour: bool = False) -> None:

@@ -94,6 +94,7 @@ def test_forecast_reports_held_out_error(spark, sf_small):
     for r in long_series:
         assert r.backtest_mape is not None and r.backtest_mape >= 0
         assert r.forecast_price is not None and math.isfinite(r.forecast_price)
+    assert np.median([r.backtest_mape for r in long_series]) <= np.median([r.naive_mape for r in long_series])
 
 
 @pytest.mark.parametrize("n", [1, 2, 250])
