@@ -269,13 +269,9 @@ def watchlist_coverage(silver: DataFrame, watchlists: DataFrame) -> DataFrame:
         .groupBy("watchlist_id", "ingest_date")
         .agg(F.count(F.lit(1)).alias("seen"))
     )
-    # Watchlists are configuration, one row per list, so the lists travel as one
-    # array value to every stored day instead of through a join.
-    lists = listed.select(F.collect_list(F.struct("watchlist_id", "listed"))).scalar()
-    days = seen_rows.select("ingest_date").distinct()
-    grid = days.select("ingest_date", F.explode(lists).alias("w")).select(
-        "ingest_date", F.col("w.watchlist_id").alias("watchlist_id"), F.col("w.listed").alias("listed")
-    )
+    # Stored days are few, watchlists grow with users: the days travel as one array value to every list.
+    days = seen_rows.select(F.array_sort(F.collect_set("ingest_date"))).scalar()
+    grid = listed.withColumn("ingest_date", F.explode(days))
     out = grid.join(seen, on=["watchlist_id", "ingest_date"], how="left").select(
         "watchlist_id", "ingest_date", F.col("listed").cast("long").alias("listed"),
         F.coalesce("seen", F.lit(0)).cast("long").alias("seen"),
