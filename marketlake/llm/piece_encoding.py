@@ -24,6 +24,8 @@ from marketlake.llm.piece_model import SPACE, PieceModel, read_model
 from marketlake.sources.tables import scratch_path
 
 _WORDS_AT_ONCE = 10_000
+#: Stands for the missing id of a letter that is no piece, in 24 bits.
+_NO_PIECE = (1 << 24) - 1
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -39,7 +41,8 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # Words grow manyfold as edges, so their partitions must not be merged for being small.
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = (
-        words.select("word").repartition(tasks, "word")
+        # Sorted words leave the edges in the order that grouping sorts them in.
+        words.select("word").repartition(tasks, "word").sortWithinPartitions("word")
         .select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start"))
         .select("word", "start", F.explode(F.expr(f"sequence(start + 1, least(length(word), start + {longest}))")).alias("stop"))
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
@@ -50,13 +53,19 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         return edges.where(which).groupBy("word").agg(F.sort_array(F.collect_list(F.expr(edge))).alias("edges"))
 
     # The best score merges first, of equal ones the leftmost. A merge removes the one place between pieces that is inside its edge.
-    # Places are bits of a number: ``ends`` has those at both ends of an edge, ``span`` those inside as well.
-    is_whole = "(cuts & e.ends) = e.ends and bit_count(cuts & e.span)"
-    short = lattice("length(word) < 63", """struct(
-        rank * 4096 + stop * 64 + stop - start as turn, shiftleft(1L, start) | shiftleft(1L, stop) as ends,
-        shiftleft(1L, stop + 1) - shiftleft(1L, start) as span, start, id)""").withColumn("cuts", F.expr(f"""
-        aggregate(edges, shiftleft(1L, length(word) + 1) - 1, (cuts, e) -> if({is_whole} = 3, cuts & ~e.span | e.ends, cuts))""")
-    ).select("word", F.expr(f"transform(filter(edges, e -> {is_whole} = 2), e -> struct(e.start, e.id))").alias("kept"))
+    # Edges of short words are packed in one number: rank, stop, length and id. Places are bits of a number, too.
+    if max(model.ids.values()) >= _NO_PIECE or len(ranks) >= 1 << 27:
+        raise ValueError("the model has too many pieces")
+    size, start = "cast(shiftright(e, 24) & 63 as int)", "cast((shiftright(e, 30) & 63) - (shiftright(e, 24) & 63) as int)"
+    inside = f"shiftright(cuts, {start}) & (shiftleft(2L, {size}) - 1)"
+    short = lattice("length(word) < 63", f"""
+        shiftleft(coalesce(rank, 0L), 36) | shiftleft(cast(stop as long), 30) | shiftleft(cast(stop - start as long), 24)
+        | coalesce(id, {_NO_PIECE})""").select("word", F.expr(f"""
+        aggregate(filter(edges, e -> (shiftright(e, 24) & 63) > 1), shiftleft(1L, length(word) + 1) - 1, (cuts, e) ->
+          if(bit_count({inside}) = 3 and ({inside} & (shiftleft(1L, {size}) + 1)) = shiftleft(1L, {size}) + 1,
+            cuts & ~shiftleft(shiftleft(1L, {size}) - 2, {start}), cuts),
+          cuts -> transform(filter(edges, e -> ({inside}) = shiftleft(1L, {size}) + 1), e -> struct(
+            {start} as start, nullif(cast(e & {_NO_PIECE} as int), {_NO_PIECE}) as id)))""").alias("kept"))
     # In long words they are an array.
     place = "array_position(cuts, e.start)"
     long = lattice("length(word) >= 63", "struct(rank, stop, -start as back, start, id)").withColumn("cuts", F.expr(f"""
