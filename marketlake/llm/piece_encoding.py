@@ -112,7 +112,7 @@ def _list_units(units: str):
     return list_units
 
 
-def _look_up(columns: list[str], units: str):
+def _look_up(columns: list[str], text: str, units: str):
     """Encodes the texts of each block with the words that come before them."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,12 +120,12 @@ def _look_up(columns: list[str], units: str):
         ids_of: dict[str, bytes] = {}
         known: dict[str, bytes] = {}
 
-        def encode(text: str | None) -> bytes:
-            if not text:
+        def encode(whole: str | None) -> bytes:
+            if not whole:
                 return b""
-            if not _is_plain(text):
-                return b"".join(map(ids_of.__getitem__, units_in(SPACE + text.replace(" ", SPACE))))
-            words = text.split(" ")
+            if not _is_plain(whole):
+                return b"".join(map(ids_of.__getitem__, units_in(SPACE + whole.replace(" ", SPACE))))
+            words = whole.split(" ")
             for word in set(words).difference(known):
                 known[word] = b"".join(map(ids_of.__getitem__, units_in(SPACE + word)))
             return b"".join(map(known.__getitem__, words))
@@ -143,7 +143,7 @@ def _look_up(columns: list[str], units: str):
                 data = words["pieces"].flatten().to_numpy().tobytes()
                 ids_of.update(zip(words["word"].to_pylist(), [data[i:j] for i, j in zip([0, *ends], ends)]))
                 if len(texts):
-                    encoded = [encode(t) for t in texts["text"].to_pylist()]
+                    encoded = [encode(t) for t in texts[text].to_pylist()]
                     offsets = np.cumsum([0, *map(len, encoded)]) // 4
                     pieces = pa.ListArray.from_arrays(
                         pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
@@ -161,13 +161,14 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     """
     model = read_model(model_file)
     docs = docs.drop("pieces")
-    blocks = blocks or 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inner = {name: f"c{i}" for i, name in enumerate(docs.columns)}
     rows = docs.toDF(*inner.values())
     hashed = [F.col(c) for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
-    rows = rows.withColumn("text", F.col(inner[text_column])).withColumn("block", F.pmod(F.xxhash64(*hashed), F.lit(blocks)).cast("int"))
+    text = inner[text_column]
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(*hashed), F.lit(blocks)).cast("int"))
     needed = (
-        rows.where("length(text) > 0").select("block", "text").repartition(blocks, "block")
+        rows.where(F.length(text) > 0).select("block", F.col(text).alias("text")).repartition(blocks, "block")
         .mapInArrow(_list_units(model.units), "block int, word string")
         .groupBy("word").agg(F.collect_list("block").alias("in_blocks"))
     )
@@ -180,7 +181,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     schema = rows.select(*inner.values(), F.array().cast("array<int>").alias("pieces")).schema
     return (
         together.repartition(blocks, "block").sortWithinPartitions("block", "is_text")
-        .mapInArrow(_look_up(list(inner.values()), model.units), schema).toDF(*inner, "pieces")
+        .mapInArrow(_look_up(list(inner.values()), text, model.units), schema).toDF(*inner, "pieces")
     )
 
 
