@@ -455,51 +455,30 @@ def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame
         age.cast("long").alias("age_seconds"),
     )
 
-PAIR_STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("id_a", T.StringType()),
-        T.StructField("id_b", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sa", T.DoubleType()),
-        T.StructField("sb", T.DoubleType()),
-        T.StructField("saa", T.DoubleType()),
-        T.StructField("sbb", T.DoubleType()),
-        T.StructField("sab", T.DoubleType()),
-    ]
-)
-
-
-def _pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pairwise co-moment sums of one chunk of hour buckets, as matrix products.
 
-    With X the bucket-by-asset return matrix (0 where missing) and M its
-    presence mask, every pair's sums over the buckets both assets share are
-    entries of M'M, X'M, (X*X)'M and X'X.
-    """
-    wide = pdf.pivot_table(index="bucket", columns="id", values="r", aggfunc="first")
-    ids = np.array(wide.columns, dtype=object)
-    present = ~np.isnan(wide.to_numpy(dtype="float64"))
-    x = np.where(present, wide.to_numpy(dtype="float64"), 0.0)
-    m = present.astype("float64")
-    n = m.T @ m
-    sx = x.T @ m
-    sxx = (x * x).T @ m
-    sxy = x.T @ x
-    ia, ib = np.triu_indices(len(ids), k=1)
-    keep = n[ia, ib] > 0
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame(
-        {
-            "id_a": ids[ia],
-            "id_b": ids[ib],
-            "n": n[ia, ib].astype("int64"),
-            "sa": sx[ia, ib],
-            "sb": sx[ib, ia],
-            "saa": sxx[ia, ib],
-            "sbb": sxx[ib, ia],
-            "sab": sxy[ia, ib],
-        }
-    )
+PAIR_SUMS_SCHEMA = "id_a string, id_b string, n long, sa double, sb double, saa double, sbb double, sab double"
+#: A task holds the returns of two blocks of assets over one span of hours.
+HOURS_PER_SPAN = 10_000
+
+
+def _pair_sums(key: tuple, returns: pd.DataFrame) -> pd.DataFrame:
+    """Sums over shared hours for each pair of assets, one from either block, as matrix products."""
+    returns = returns[returns["r"].notna()]
+    hours, _ = pd.factorize(returns["bucket"])
+    columns, ids = pd.factorize(returns["id"], sort=True)
+    block = np.zeros(len(ids), "int64")
+    block[columns] = returns["block"]
+    present, x = np.zeros((2, hours.max(initial=-1) + 1, len(ids)))
+    present[hours, columns] = 1.0
+    x[hours, columns] = returns["r"]
+    n, sums, squares, products = present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x
+    wanted = (block[:, None] != block) == (key[0] != key[1])
+    a, b = np.nonzero(np.triu(wanted & (n > 0), k=1))
+    ids = np.asarray(ids, dtype=object)
+    return pd.DataFrame({
+        "id_a": ids[a], "id_b": ids[b], "n": n[a, b].astype("int64"), "sa": sums[a, b], "sb": sums[b, a],
+        "saa": squares[a, b], "sbb": squares[b, a], "sab": products[a, b],
+    })
 
 
 def hourly_log_returns(silver: DataFrame, currency: str = "usd") -> DataFrame:
@@ -525,21 +504,20 @@ def hourly_log_returns(silver: DataFrame, currency: str = "usd") -> DataFrame:
     )
 
 
-def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, chunks: int | None = None) -> DataFrame:
+def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, assets_per_block: int = 200) -> DataFrame:
     """Pearson correlation of every asset pair's hourly log returns in US dollars.
 
-    Pairs use the buckets where both assets have a return. Instead of joining
-    assets pairwise per bucket, buckets are spread over ``chunks`` groups (the
-    session's shuffle parallelism by default, so longer histories spread over
-    more tasks); each group turns its returns into a dense bucket-by-asset
-    matrix and emits its pairwise co-moment sums once per pair, and the sums
-    are added per pair.
+    Pairs use the hours in which both assets have a return. Assets are dealt into blocks of
+    about ``assets_per_block``, and each pair of blocks is one task for every span of hours,
+    so memory stays the same for any number of assets and hours.
     """
-    if chunks is None:
-        chunks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    returns = hourly_log_returns(silver)
-    chunked = returns.withColumn("__chunk", F.pmod(F.col("bucket"), F.lit(chunks)))
-    stats = chunked.groupBy("__chunk").applyInPandas(_pair_stats, PAIR_STATS_SCHEMA)
+    returns = materialize(hourly_log_returns(silver))
+    blocks = max(1, -(-returns.agg(F.count_distinct("id")).first()[0] // assets_per_block))
+    dealt = returns.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    tasks = [F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+             F.floor(F.col("bucket") / HOURS_PER_SPAN).alias("span")]
+    stats = dealt.groupBy(*tasks).applyInPandas(_pair_sums, PAIR_SUMS_SCHEMA)
     sums = stats.groupBy("id_a", "id_b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
     var_a = F.col("n") * F.col("saa") - F.col("sa") * F.col("sa")
     var_b = F.col("n") * F.col("sbb") - F.col("sb") * F.col("sb")

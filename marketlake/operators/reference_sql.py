@@ -508,3 +508,48 @@ WITH reports AS (
 )
 SELECT *, volume / nullif(sum(volume) OVER (PARTITION BY id, ingest_date, ingest_hour), 0) AS share FROM volumes
 """
+
+SILVER_IN_USD_SQL = f"""
+WITH s AS (
+  SELECT *, translate(vs_currency, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cur, {partition_start()} AS h
+  FROM silver_quotes
+), p AS (
+  SELECT id, cur, h, avg(current_price) AS p FROM s
+  WHERE id <> '' AND isfinite(current_price) AND current_price > 0 GROUP BY ALL
+), rates AS (
+  SELECT a.cur, a.h, median(a.p / u.p) AS rate FROM p a JOIN p u ON u.id = a.id AND u.h = a.h AND u.cur = 'usd' GROUP BY ALL
+), rated AS (
+  SELECT s.*, CASE WHEN s.cur = 'usd' THEN 1.0::DOUBLE ELSE rates.rate END AS usd_rate
+  FROM s ASOF LEFT JOIN rates ON s.cur = rates.cur AND s.h >= rates.h
+)
+SELECT ingest_ts_utc, ingest_date, ingest_hour, vs_currency, id, symbol, usd_rate, current_price / usd_rate AS price_usd,
+       market_cap / usd_rate AS market_cap_usd, total_volume / usd_rate AS total_volume_usd
+FROM rated
+"""
+
+WATCHLIST_INDEX_SQL = f"""
+WITH closes AS (
+  SELECT id, vs_currency, ingest_date, current_price AS p, market_cap AS c FROM silver_quotes
+  WHERE isfinite(current_price) AND current_price > 0 AND isfinite(market_cap) AND market_cap > 0 AND {event_ts()} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, vs_currency, ingest_date ORDER BY {event_ts()} DESC, p DESC, c DESC) = 1
+), lists AS (
+  SELECT DISTINCT watchlist_id, vs_currency, asset_id FROM watchlists
+), days AS (
+  SELECT DISTINCT l.watchlist_id, l.vs_currency, k.ingest_date
+  FROM lists l JOIN closes k ON k.id = l.asset_id AND k.vs_currency = l.vs_currency
+), wanted AS (
+  SELECT watchlist_id, vs_currency, asset_id, ingest_date FROM days JOIN lists USING (watchlist_id, vs_currency)
+), held AS (
+  SELECT w.*, k.p, k.c FROM wanted w ASOF JOIN closes k
+  ON w.asset_id = k.id AND w.vs_currency = k.vs_currency AND w.ingest_date >= k.ingest_date
+), steps AS (
+  SELECT *, lag(p) OVER w AS p0, lag(c) OVER w AS c0 FROM held
+  WINDOW w AS (PARTITION BY watchlist_id, vs_currency, asset_id ORDER BY ingest_date)
+), daily AS (
+  SELECT watchlist_id, vs_currency, ingest_date, count(*) AS members, coalesce(sum(c0 * p / p0) / sum(c0), 1) AS growth
+  FROM steps GROUP BY ALL
+)
+SELECT watchlist_id, vs_currency, ingest_date, members,
+       100 * exp(sum(ln(growth)) OVER (PARTITION BY watchlist_id, vs_currency ORDER BY ingest_date)) AS index_level
+FROM daily
+"""

@@ -32,6 +32,8 @@ def oracle_queries() -> dict[str, str]:
         "hourly_vwap": r.HOURLY_VWAP_SQL,
         "hourly_volume_profile": r.HOURLY_VOLUME_PROFILE_SQL,
         "currency_cross_check": r.CURRENCY_CROSS_CHECK_SQL,
+        "silver_in_usd": r.SILVER_IN_USD_SQL,
+        "watchlist_index": r.WATCHLIST_INDEX_SQL,
         "snapshot_history": r.SNAPSHOT_HISTORY_SQL,
         "hourly_price_change": r.HOURLY_PRICE_CHANGE_SQL,
         "daily_price_change": r.DAILY_PRICE_CHANGE_SQL,

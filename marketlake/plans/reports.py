@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, flatten, gold, ingest, quality, timing
+from marketlake.operators import analytics, flatten, gold, indices, ingest, quality, timing
 from marketlake.schemas import SILVER_SCHEMA
 from marketlake.sources.tables import read_table, table_path
 
@@ -279,3 +279,13 @@ def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each asset's reported 24-hour volume by quote currency per hour."""
     return analytics.hourly_volume_profile(read_table(spark, tables_dir, "pair_volumes"))
+
+
+def silver_in_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Silver quote in US dollars, at the rates that the quotes imply."""
+    return indices.silver_in_usd(silver(spark, tables_dir))
+
+
+def watchlist_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every watchlist as a daily index weighted by market cap."""
+    return indices.watchlist_index(read_table(spark, tables_dir, "watchlists"), silver(spark, tables_dir))
