@@ -101,3 +101,17 @@ def test_forecast_reports_held_out_error(spark, sf_small):
 def test_top_by_market_cap_keeps_at_most_n(spark, sf_small, n):
     df = reports.top_by_market_cap(spark, sf_small, n)
     assert df.groupBy("object_key").count().where(f"count > {n}").count() == 0
+
+
+def test_correlations_do_not_depend_on_the_blocks(spark, lake):
+    folder, _ = lake
+    silver = reports.silver(spark, folder)
+
+    def found(**options):
+        rows = analytics.hourly_return_correlation(silver, min_buckets=3, **options).collect()
+        assert len({(r["id_a"], r["id_b"]) for r in rows}) == len(rows)
+        return {(r["id_a"], r["id_b"], r["n"]): r["corr"] for r in rows}
+
+    whole, dealt = found(), found(assets_per_block=7)
+    assert whole and whole.keys() == dealt.keys()
+    assert all(c == pytest.approx(whole[k], abs=1e-6) for k, c in dealt.items() if c is not None and whole[k] is not None)

@@ -188,6 +188,24 @@ def test_normalise_folds_unpadded_hours(spark, tmp_path):
     assert got.where(F.col("ingest_hour") == "07").count() == 3
 
 
+def test_normalise_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "silver")
+    _silver_with_mixed_hours(spark, path)
+    before = sorted(read_silver(spark, path).drop("ingest_hour").collect(), key=str)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(silver_jobs, "retire_partitions", stop)
+        with pytest.raises(RuntimeError):
+            silver_jobs.normalise_hour_partitions(spark, path)
+    silver_jobs.normalise_hour_partitions(spark, path)
+    got = read_silver(spark, path)
+    assert sorted(got.drop("ingest_hour").collect(), key=str) == before
+    assert got.where("ingest_hour in ('7', '9')").count() == 0
+
+
 def test_compact_writes_one_file_per_partition(spark, tmp_path):
     path = str(tmp_path / "silver")
     rows = _silver_with_mixed_hours(spark, path)
