@@ -4,8 +4,9 @@ Plain patterns find the well-formed cases; these are always kept. They miss a nu
 that stands right beside other digits, as a pattern takes the whole run and then fails
 its check. So generators propose every overlapping part of such runs, and boosted
 trees judge each proposal by its format and the text around it. The trees learn from
-what the patterns accept and reject in the corpus itself, and each kind has a threshold
-set on held-out proposals.
+the corpus itself and from written forms that every corpus may hold, so that they also
+work where a corpus has few numbers. Each kind has a threshold, set on held-out
+proposals if there are enough of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -26,6 +27,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _RUN = re.compile(r"[+(]?[0-9][0-9\x20().-]*[0-9]")
 _GROUP = re.compile(r"[0-9]+")
+_JOINED_BEFORE = re.compile(r"[0-9][.-]?\Z|[0-9] ?\(\Z|\+[0-9]+[\x20().-]*\Z")
+_JOINED_AFTER = re.compile(r"\)\x20?[0-9]|[.-]?[0-9]")
 _LEFT_OF_AT = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 
 #: Words that often stand before such data.
@@ -88,14 +91,44 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
                     yield "ip", start, end
                 if digits >= 16 and len(inner) <= digits + j - i and not re.search(r"[().]", inner):
                     yield "card", start, end
-                plus = text[start - 1:start] == "+"
-                if 8 <= digits <= 15 and (plus or i == 0 or text[groups[i - 1][1]:start].strip(" -.") == ""):
-                    yield "phone", start - plus, end
+                opened = text[start - 1:start] == "+" or text[start - 1:start] == "(" and ")" in inner
+                if 8 <= digits <= 15 and (opened or i == 0 or text[groups[i - 1][1]:start].strip(" -.") == ""):
+                    yield "phone", start - opened, end
 
 
 #: What the trees see of a proposal.
 FEATURES = ("kind", "digits", "groups", "longest group", "plus", "check digit", "parts in range", "separators",
-            "letter beside", "cue before", "quoted")
+            "letter beside", "cue before", "quoted", "brackets", "dots", "year first", "numbers beside", "number joined")
+
+#: Forms that the trees always learn, the number in angle brackets: each # stands for any digit, and cards get a right check digit.
+FORMS = {
+    ("phone", True): [
+        "<+# (###) ###-####>", "<+# (###) ###-####> 1##.1##.#.#", "<+# (###) ###-####> ################", "#### <+## ## #######>",
+        "tel <0## #######>", "phone <0#### ######>", "call <###-###-####> or", "fax: <0##########>", "mobile <### ### ####>",
+        "<(###) ###-####>", "or <(###) ###-####> now", "at ## <(###) ###-####>", "tel <0## #######> ####",
+        "tel. <(0##) ### ## ##>",
+    ],
+    ("phone", False): [
+        "on <20##-0#-1#> the", "<20##-1#-0# 1#>:##", "in <########> parts", "number <##########> of", "a<#########>f", "<19##-20##>",
+        "= \"<##########>e", "isbn <97#-#-##-######-#>", "host <1##.1##.##.#>", "+# (<###) ###-####>", "<+# (###) ###>-####",
+        "<+# (###) ###-#### 1##>.1##.#.#", "<1 ### ### ###> people", "## ### #### <#### ####> ### ## #### ## ####",
+        "### ### <### ### ####> ### ### ### ###", "#,##,#,###,<########>,##,###,#,##", "#.## #.## <#.## #.## #.##> #.## #.##",
+    ],
+    ("card", True): [
+        "<################>", "################ <################>", "<################> ################", "<#### #### #### ####> ##",
+        "card ## <#### #### #### ####>", "<####-####-####-####> ##-##", "#### #### #### #### <#### #### #### ####>",
+        "<#### #### #### ####> #### #### #### #### ##", "#### #### #### #### <#### #### #### ####> ##",
+    ],
+    ("card", False): [
+        "#### #### #### <#### #### #### ####> #### #### #### #### ####", "## ### ### <### #### ### ### ###> ## ### #### ### ##",
+        "a<################>f", "= \"<################>e", "## ## ## ## ## <## ## ## ## ## ## ## ##> ## ## ## ## ##",
+    ],
+    ("ip", True): ["<1##.1##.##.#>", "#### <1##.##.#.1##>", "###.<1##.1##.##.1#> in", "host <##.#.#.##>"],
+    ("ip", False): ["#.#.#.<#.#.#.##>.#.#.#", "#.#.<##.##.#.#>.##.#", "<3##.1##.##.#>", "a<#.#.#.#>b"],
+}
+
+#: Threshold of a kind with fewer than ``ENOUGH`` held-out positives, or whose held-out proposals never reach the precision.
+FEW, ENOUGH = 0.8, 20
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -103,15 +136,33 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
     found = text[start:end]
     groups = _GROUP.findall(found)
     digits = "".join(groups)
-    before, after = text[max(0, start - 30):start], text[end:end + 2]
+    before, after = text[max(0, start - 30):start], text[end:end + 30]
     return [
         KINDS.index(kind), len(digits), len(groups), max(map(len, groups), default=0), found.startswith("+"),
         bool(digits) and luhn(digits), all(len(g) <= 3 and int(g) <= 255 for g in groups), len(set(found) - set(digits) - {"+"}),
         before[-1:].isalpha() or after[:1].isalpha(),
         bool(CUES.search(before)), before[-1:] in "\"'=" and before != "",
+        "(" in found and ")" in found, found.count("."), bool(groups) and len(groups[0]) == 4 and groups[0][:2] in ("19", "20"),
+        len(_GROUP.findall(before)) + len(_GROUP.findall(after)), bool(_JOINED_BEFORE.search(before) or _JOINED_AFTER.match(after)),
     ]
 
 
+def _form_examples(copies: int = 40) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of ``FORMS``, each filled with ``copies`` numbers."""
+    rng, x, y = np.random.default_rng(0), [], []
+    for (kind, good), forms in FORMS.items():
+        for form in forms:
+            start, end = form.index("<"), form.index(">") - 1
+            for _ in range(copies):
+                text = re.sub("#", lambda _: str(rng.integers(10)), form.replace("<", "").replace(">", ""))
+                if kind == "card":
+                    last = next(d for d in "0123456789" if luhn("".join(_GROUP.findall(text[start:end - 1] + d))))
+                    text = text[:end - 1] + last + text[end:]
+                x.append(features(text, kind, start, end))
+                y.append(good)
+    return np.array(x, float), np.array(y, float)
+
+
 class BoostedTrees:
     """Gradient boosting of small trees that ask one question per level, with log loss."""
 
@@ -151,12 +202,14 @@ class BoostedTrees:
 
 
 def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_column: str = "doc_id", text_column: str = "text") -> dict:
-    """Trains the trees on at most ``sample`` proposals, picked by a hash, and sets each kind's threshold.
+    """Trains the trees on ``FORMS`` and about ``sample`` proposals at most, and sets each kind's threshold.
 
     A pattern match that passes its check is a positive example, a proposal that fails it a
-    negative one; proposals that only pass the check are what the trees are for, and teach nothing. A
-    kind's threshold is the lowest at which held-out proposals reach ``precision``; a
-    kind that never does, or that has fewer than 20 held-out positives, adds nothing.
+    negative one; proposals that only pass the check are what the trees are for, and teach nothing.
+    Every kind has an equal part of the sample for its positive and its negative examples, picked by a hash, so a
+    kind that is rare among many numbers is learned like others. A kind's threshold is the lowest at
+    which held-out proposals, weighted as they occur in the corpus, reach ``precision``. A kind that never does, or
+    that has fewer than ``ENOUGH`` held-out positives, has the threshold ``FEW``.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,25 +218,35 @@ def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_col
             for doc_id, text in zip(batch["id"], batch["text"]):
                 good = {m for m in matches(text) if accepts(*_found(text, m))}
                 for candidate in sorted(good | {c for c in proposals(text) if not accepts(*_found(text, c)) or c[0] == "phone" and text[c[1]] != "+"}):
-                    rows.append((str(doc_id), candidate[1], features(text, *candidate), candidate in good))
-            yield pd.DataFrame(rows, columns=["id", "start", "x", "good"])
+                    rows.append((str(doc_id), candidate[0], candidate[1], features(text, *candidate), candidate in good))
+            yield pd.DataFrame(rows, columns=["id", "kind", "start", "x", "good"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    found = texts.mapInPandas(examples, "id string, start int, x array<double>, good boolean")
-    rows = found.orderBy(F.xxhash64("id", "start", "x"), "id", "start").limit(sample).toPandas()
-    if not 0 < rows["good"].sum() < len(rows):
-        return {"trees": None, "thresholds": {}}
-    x, y = np.stack(rows["x"].to_numpy()), rows["good"].to_numpy(float)
+    found = texts.mapInPandas(examples, "id string, kind string, start int, x array<double>, good boolean")
+    # Each kind and label is dealt to several parts, so that none gathers in one task.
+    parts = 16
+    order = F.xxhash64("id", "start", "x")
+    dealt = found.withColumn("part", F.pmod(order, F.lit(parts))).withColumn("place", F.shiftrightunsigned(order, 4) / float(1 << 60))
+    size = max(1, sample // (2 * len(KINDS) * parts))
+    first = F.row_number().over(Window.partitionBy("kind", "good", "part").orderBy("place", "id", "start"))
+    rows = dealt.withColumn("rank", first).where(F.col("rank") <= size).drop("rank").toPandas().sort_values(["place", "id", "start"])
+    x, y = _form_examples()
+    if not len(rows):
+        return {"trees": BoostedTrees().fit(x, y), "thresholds": dict.fromkeys(KINDS, FEW)}
+    # The places are even between 0 and 1, so the last one taken of a full part tells which share was taken.
+    group = rows.groupby(["kind", "good", "part"])["place"]
+    weight = np.where(group.transform("size") < size, 1.0, 1 / group.transform("max").clip(lower=1e-12))
+    own_x, own_y = np.stack(rows["x"].to_numpy()), rows["good"].to_numpy(float)
     held_out = np.arange(len(rows)) % 4 == 0
-    trees = BoostedTrees().fit(x[~held_out], y[~held_out])
-    p, thresholds = trees.probability(x[held_out]), {}
+    trees = BoostedTrees().fit(np.concatenate([x, own_x[~held_out]]), np.concatenate([y, own_y[~held_out]]))
+    p, thresholds = trees.probability(own_x[held_out]), {}
     for k, kind in enumerate(KINDS):
-        own = x[held_out, 0] == k
+        own = own_x[held_out, 0] == k
         order = np.argsort(-p[own], kind="stable")
-        good = y[held_out][own][order]
-        right = np.cumsum(good) / np.arange(1, len(good) + 1)
-        if good.sum() >= 20 and (right >= precision).any():
-            thresholds[kind] = max(0.5, float(p[own][order][np.flatnonzero(right >= precision)[-1]]))
+        good, weights = own_y[held_out][own][order], weight[held_out][own][order]
+        right = np.cumsum(good * weights) / np.cumsum(weights)
+        enough = good.sum() >= ENOUGH and (right >= precision).any()
+        thresholds[kind] = max(0.5, float(p[own][order][np.flatnonzero(right >= precision)[-1]])) if enough else FEW
     return {"trees": trees, "thresholds": thresholds}
 
 
@@ -202,7 +265,7 @@ def find_spans(text: str, model: dict) -> tuple[list[tuple[str, int, int]], list
         free = [c for c in proposals(text) if c[0] in model["thresholds"] and accepts(*_found(text, c)) and not any(s < c[2] and c[1] < e for s, e in taken)]
         if free:
             p = model["trees"].probability(np.array([features(text, *c) for c in free], float))
-            for _, (kind, start, end) in sorted(((-q, c) for q, c in zip(p, free) if q >= model["thresholds"][c[0]])):
+            for _, (kind, start, end) in sorted(((-q, c) for q, c in zip(p, free) if q >= model["thresholds"][c[0]]), key=lambda x: (x[0], x[1][1] - x[1][2], x[1])):
                 if not any(s < end and start < e for _, s, e in new):
                     new.append((kind, start, end))
     return base, new

@@ -42,3 +42,13 @@ def test_personal_data_spans(spark, with_odd_columns):
     assert found[0].redacted == "Mail [email], or [ip] now"
     assert ("phone", "+1 (234) 555-1234") in [(s.kind, beside[s.start:s.end]) for s in found[5].spans]
     assert personal_data.annotate(docs.where("false"), personal_data.learn(docs.where("false"))).count() == 0
+
+
+def test_personal_data_of_rare_kinds_is_found_beside_other_numbers(spark):
+    # Invented numbers.
+    beside = "call +1 (234) 555-1234 190.137.2.1"
+    few = spark.createDataFrame([(0, beside), (1, "no number")], "doc_id long, text string")
+    many = few.union(spark.range(10, 3000).selectExpr("id", "concat('see 300.', id, '.1.1 or 301.', id, '.2.2')"))
+    for docs in few, many:
+        found = personal_data.annotate(docs.where("doc_id = 0"), personal_data.learn(docs, sample=1000)).first()
+        assert [(s.kind, beside[s.start:s.end]) for s in found.spans] == [("ip", "190.137.2.1"), ("phone", "+1 (234) 555-1234")]
