@@ -121,12 +121,25 @@ FORMS = {
     ],
     ("card", False): [
         "#### #### #### <#### #### #### ####> #### #### #### #### ####", "## ### ### <### #### ### ### ###> ## ### #### ### ##",
+        "<#### #### #### ####> #### #### #### #### #### #### #### #### #### ####",
+        "#### #### #### #### #### #### #### #### #### #### <#### #### #### ####>",
         "a<################>f", "= \"<################>e", "## ## ## ## ## <## ## ## ## ## ## ## ##> ## ## ## ## ##",
     ],
     ("ip", True): ["<1##.1##.##.#>", "#### <1##.##.#.1##>", "###.<1##.1##.##.1#> in", "host <##.#.#.##>"],
     ("ip", False): ["#.#.#.<#.#.#.##>.#.#.#", "#.#.<##.##.#.#>.##.#", "<3##.1##.##.#>", "a<#.#.#.#>b"],
 }
 
+#: Words right before a number that tell its kind.
+_CUED = {
+    "phone": re.compile(r"(?i)\b(tel|phone|call|fax|mobile)[^A-Za-z0-9]{1,3}\Z"),
+    "card": re.compile(r"(?i)\b(card|visa|credit)[^A-Za-z0-9]{1,3}\Z"),
+    "ip": re.compile(r"(?i)\b(ip|host|server)[^A-Za-z0-9]{1,3}\Z"),
+}
+_GOES_ON = re.compile(r"[\x20().-]{0,2}[0-9]")
+
+#: With so many numbers close by, a number counts as part of a table.
+TABLE = 8
+
 #: Threshold of a kind with fewer than ``ENOUGH`` held-out positives, or whose held-out proposals never reach the precision.
 FEW, ENOUGH = 0.8, 20
 
@@ -136,17 +149,43 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
     found = text[start:end]
     groups = _GROUP.findall(found)
     digits = "".join(groups)
-    before, after = text[max(0, start - 30):start], text[end:end + 30]
+    before, after = text[max(0, start - 30):start], text[end:end + 3]
     return [
         KINDS.index(kind), len(digits), len(groups), max(map(len, groups), default=0), found.startswith("+"),
         bool(digits) and luhn(digits), all(len(g) <= 3 and int(g) <= 255 for g in groups), len(set(found) - set(digits) - {"+"}),
         before[-1:].isalpha() or after[:1].isalpha(),
         bool(CUES.search(before)), before[-1:] in "\"'=" and before != "",
         "(" in found and ")" in found, found.count("."), bool(groups) and len(groups[0]) == 4 and groups[0][:2] in ("19", "20"),
-        len(_GROUP.findall(before)) + len(_GROUP.findall(after)), bool(_JOINED_BEFORE.search(before) or _JOINED_AFTER.match(after)),
+        len(_GROUP.findall(text, max(0, start - 50), start)) + len(_GROUP.findall(text, end, end + 50)), bool(_JOINED_BEFORE.search(before) or _JOINED_AFTER.match(after)),
     ]
 
 
+def labelled(text: str) -> Iterator[tuple[tuple[str, int, int], list[float], bool]]:
+    """Candidates whose surroundings tell whether they are personal data, with their features and that answer.
+
+    Pattern matches that pass their check are; so are numbers between a word for their kind and the end of
+    the digits. Numbers that fail their check, lie within such a match or a word, or stand in a table of
+    numbers are not. Two cards side by side are no table. All other candidates are left out.
+    """
+    good = {m for m in matches(text) if accepts(*_found(text, m))}
+    for match in sorted(good):
+        yield match, features(text, *match), True
+    others = sorted(set(proposals(text)) - good)
+    passed = {c for c in others if accepts(*_found(text, c))}
+    card_starts, card_ends = ({c[i] for c in passed if c[0] == "card"} for i in (1, 2))
+    taken = [(s, e) for _, s, e in good]
+    for candidate in others:
+        kind, start, end = candidate
+        x = dict(zip(FEATURES, values := features(text, *candidate)))
+        if candidate not in passed or x["letter beside"] or any(s < end and start < e for s, e in taken):
+            yield candidate, values, False
+        elif x["numbers beside"] >= TABLE:
+            if kind != "card" or start - 1 not in card_ends and end + 1 not in card_starts:
+                yield candidate, values, False
+        elif _CUED[kind].search(text, max(0, start - 12), start) and not x["year first"] and not _GOES_ON.match(text, end):
+            yield candidate, values, True
+
+
 def _form_examples(copies: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of ``FORMS``, each filled with ``copies`` numbers."""
     rng, x, y = np.random.default_rng(0), [], []
@@ -204,9 +243,7 @@ class BoostedTrees:
 def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_column: str = "doc_id", text_column: str = "text") -> dict:
     """Trains the trees on ``FORMS`` and about ``sample`` proposals at most, and sets each kind's threshold.
 
-    A pattern match that passes its check is a positive example, a proposal that fails it a
-    negative one; proposals that only pass the check are what the trees are for, and teach nothing.
-    Every kind has an equal part of the sample for its positive and its negative examples, picked by a hash, so a
+    The proposals are those that ``labelled`` can judge by their surroundings. Every kind has an equal part of the sample for its positive and its negative examples, picked by a hash, so a
     kind that is rare among many numbers is learned like others. A kind's threshold is the lowest at
     which held-out proposals, weighted as they occur in the corpus, reach ``precision``. A kind that never does, or
     that has fewer than ``ENOUGH`` held-out positives, has the threshold ``FEW``.
@@ -216,9 +253,7 @@ def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_col
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):
-                good = {m for m in matches(text) if accepts(*_found(text, m))}
-                for candidate in sorted(good | {c for c in proposals(text) if not accepts(*_found(text, c)) or c[0] == "phone" and text[c[1]] != "+"}):
-                    rows.append((str(doc_id), candidate[0], candidate[1], features(text, *candidate), candidate in good))
+                rows += [(str(doc_id), kind, start, x, good) for (kind, start, _), x, good in labelled(text)]
             yield pd.DataFrame(rows, columns=["id", "kind", "start", "x", "good"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9@]"))
@@ -245,8 +280,11 @@ def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99, id_col
         order = np.argsort(-p[own], kind="stable")
         good, weights = own_y[held_out][own][order], weight[held_out][own][order]
         right = np.cumsum(good * weights) / np.cumsum(weights)
-        enough = good.sum() >= ENOUGH and (right >= precision).any()
-        thresholds[kind] = max(0.5, float(p[own][order][np.flatnonzero(right >= precision)[-1]])) if enough else FEW
+        thresholds[kind] = FEW
+        if good.sum() >= ENOUGH and (right >= precision).any():
+            # Halfway to the next proposal, as any threshold between the two is equally precise.
+            last, scores = np.flatnonzero(right >= precision)[-1], np.append(p[own][order], 0.0)
+            thresholds[kind] = max(0.5, float(scores[last:last + 2].mean()))
     return {"trees": trees, "thresholds": thresholds}
 
 

@@ -52,3 +52,20 @@ def test_personal_data_of_rare_kinds_is_found_beside_other_numbers(spark):
     for docs in few, many:
         found = personal_data.annotate(docs.where("doc_id = 0"), personal_data.learn(docs, sample=1000)).first()
         assert [(s.kind, beside[s.start:s.end]) for s in found.spans] == [("ip", "190.137.2.1"), ("phone", "+1 (234) 555-1234")]
+
+
+def test_phones_without_plus_are_found_and_tables_hold_no_cards(spark):
+    # Invented numbers.
+    import random
+
+    rng = random.Random(7)
+    number = lambda form: "".join(str(rng.randint(0, 9)) if c == "#" else c for c in form)
+    table = lambda: " ".join(number("####") for _ in range(40))
+    forms = ["tel 030 #######", "phone (###) ###-####", "call +1 (###) 555-####", "on 20##-01-1# we", "host 10.1#.2#.1## and"]
+    texts = ["tel 030 1234567", "or (555) 123-4567 now", *(table() for _ in range(100)), *(number(f) for f in forms * 60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in personal_data.annotate(docs, personal_data.learn(docs)).collect()}
+    assert found[0] == [("phone", "030 1234567")] and found[1] == [("phone", "(555) 123-4567")]
+    assert sum(any(personal_data.accepts("card", texts[i][s:s + 19]) for s in range(0, 181, 5)) for i in range(2, 102)) > 90
+    assert sum(len(found[i]) for i in range(2, 102)) <= 5
+    assert all(len(found[i]) == (0 if texts[i].startswith("on") else 1) for i in range(102, len(texts)))
