@@ -2,8 +2,10 @@
 
 A rotation learned from a sample turns vectors into codes whose bits are balanced, so
 close vectors get close codes. The codes are cut into slices and each slice has a
-table: two codes that differ in fewer bits than there are slices share a whole slice
-and meet in that slice's table. There the original vectors decide by cosine.
+table, where a code meets all that differ from it in at most one bit of the slice. So
+two codes meet unless every slice differs in two bits or more, which also finds close
+vectors among ones that all point in a similar direction. The original vectors then
+decide by cosine.
 """
 
 from __future__ import annotations
@@ -52,21 +54,26 @@ def _code(mean: np.ndarray, projection: np.ndarray, slices: int, width: int):
 
 
 def _meet(cosine: float):
-    """Compares the vectors of one tile pair of a table; links found by an earlier table are left to it."""
+    """Compares the vectors of one tile pair of a table; links found by an earlier table are left to it.
+
+    Visitors, from entries one bit away, are compared with the entry's own vectors only.
+    """
 
     def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         slice_number, first, second = key[0], int(key[-2]), int(key[-1])
-        ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+        ids, copies, visits = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["visits"].to_numpy(bool)
         units, codes, tile = np.stack(rows["unit"].to_numpy()), np.stack(rows["code"].to_numpy()), rows["tile"].to_numpy()
-        left, right = np.flatnonzero(tile == first), np.flatnonzero(tile == second)
+        sides = [(np.flatnonzero((tile == first) & ~visits), np.flatnonzero(tile == second))]
+        if first != second:
+            sides.append((np.flatnonzero((tile == first) & visits), np.flatnonzero((tile == second) & ~visits)))
         links, found_left, found_right = np.zeros(len(rows), np.int64), [], []
-        for i in range(0, len(left), 512):
-            some = left[i:i + 512]
+        for some, right in ((left[i:i + 512], right) for left, right in sides for i in range(0, len(left), 512)):
             a, b = np.nonzero(units[some] @ units[right].T >= cosine)
             a, b = some[a], right[b]
-            once = a < b if first == second else np.ones(len(a), bool)
+            once = (a < b) | visits[b] if first == second else np.ones(len(a), bool)
             a, b = a[once], b[once]
-            new = ~(codes[a, :slice_number] == codes[b, :slice_number]).any(axis=1)
+            differing = codes[a, :slice_number] ^ codes[b, :slice_number]
+            new = (differing & (differing - 1) != 0).all(axis=1)
             a, b = a[new], b[new]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
@@ -90,7 +97,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample: int = 10_000,
     One row per input row. ``n_links`` counts the other rows linked directly, ``component_id`` is
     the smallest id reachable by links and ``kept`` marks the row with that id. The codes are learned
     from about ``sample`` vectors; every vector is indexed. Pairs whose codes differ in fewer than
-    ``slices`` bits are always found, others with high probability; no pair below ``cosine`` is ever linked.
+    twice ``slices`` bits are always found, others with high probability; no pair below ``cosine`` is ever linked.
     Equal vectors are folded into one first, so copies cost nothing. Vectors that are NULL, zero or
     hold NULL or non-finite components, and those with a NULL label or id, link with nothing. All others
     must have one length; vectors of another length than most link only with their copies. Other columns are ignored.
@@ -122,12 +129,18 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample: int = 10_000,
         distinct.where(F.size("unit") == size).select("id", "label", "unit", "copies")
         .mapInPandas(_code(mean, projection, slices, width),
                      f"id long, label {dict(distinct.dtypes)['label']}, unit array<double>, copies long, code array<int>"))
-    places = coded.select("id", "label", "unit", "copies", "code", F.posexplode("code").alias("slice", "key"))
+    # Of two keys one bit apart, the one with the bit set visits the other, so they meet once.
+    near = F.expr(f"transform(filter(sequence(0, {width - 1}), b -> (own >> b) % 2 = 1), b -> struct(own - (1 << b) as key, true as visits))")
+    places = (
+        coded.select("id", "label", "unit", "copies", "code", F.posexplode("code").alias("slice", "own"))
+        .withColumn("entry", F.explode(F.concat(F.array(F.struct(F.col("own").alias("key"), F.lit(False).alias("visits"))), near)))
+        .select("id", "label", "unit", "copies", "code", "slice", "entry.*")
+    )
     # A crowded table entry is cut into tiles and every pair of tiles is compared by itself.
     crowds = places.groupBy("label", "slice", "key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
     tiled = places.join(crowds, ["label", "slice", "key"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
     pairs = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "id", "unit", "copies", "code", "tile", "slice", "label", "key",
+        "id", "unit", "copies", "code", "visits", "tile", "slice", "label", "key",
         F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"))
     met = materialize(pairs.groupBy("slice", "label", "key", "first", "second").applyInPandas(_meet(cosine), "id long, n_links long, near long"))
     components = connected_components(met.where("near is not null").select("id", "near"))

@@ -61,6 +61,21 @@ def test_near_vectors_equal_a_full_comparison(spark, with_odd_columns):
     assert near_vectors(table.where("false")).count() == 0
 
 
+def test_near_vectors_with_a_common_direction_are_found(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    common = unit(rng.normal(size=64))
+    own = unit(rng.normal(size=(1000, 64)))
+    # Unrelated vectors have a cosine of about 0.8; each has a partner at about 0.935.
+    partner = unit(0.675 * own + np.sqrt(1 - 0.675 ** 2) * unit(rng.normal(size=own.shape)))
+    vectors = unit(2 * common + np.concatenate([own, partner]))
+    cosines = vectors @ vectors.T
+    expected = int((cosines >= 0.93).sum()) - len(vectors)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in near_vectors(table, tile_rows=300).collect())
+    assert expected > 500 and 0.9 * expected <= found <= expected, (found, expected)
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark, with_odd_columns):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
