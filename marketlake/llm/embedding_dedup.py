@@ -137,7 +137,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample: int = 10_000,
         .select("id", "label", "unit", "copies", "code", "slice", "entry.*")
     )
     # A crowded table entry is cut into tiles and every pair of tiles is compared by itself.
-    crowds = places.groupBy("label", "slice", "key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
+    crowds = places.groupBy("label", "slice", "key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"), F.count("*").alias("entries"), F.min("visits").alias("only_visits"))
+    # Entries without a pair to compare are left out.
+    crowds = crowds.where("entries > 1 and not only_visits").drop("entries", "only_visits")
     tiled = places.join(crowds, ["label", "slice", "key"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
     pairs = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "id", "unit", "copies", "code", "visits", "tile", "slice", "label", "key",
