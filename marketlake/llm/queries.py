@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from marketlake.llm import (
     decontamination,
     embedding_dedup,
+    importance_sampling,
     language_id,
+    lexical_search,
     personal_data,
     piece_encoding,
     sharding,
@@ -102,5 +104,16 @@ def encode_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", "pieces", F.coalesce(back == F.col("text"), F.col("text").isNull()).alias("round_trip"))
 
 
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words read like the benchmark's."""
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return importance_sampling.resample(docs, benchmark, percent=10, buckets=10_000, longest=1, min_words=20, seed=2024)
+
+
 def piece_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
