@@ -21,18 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.text_batches import slices
 from marketlake.sources.tables import materialize
 
 #: Everything but digits, a-z and characters beyond ASCII parts words.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_BYTES_AT_ONCE = 1 << 24
-
-
-def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in slices of about ``_BYTES_AT_ONCE``, so that memory doesn't follow their length."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(sizes // _BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
-    return (texts.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i)
 
 
 def _runs(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,8 +55,8 @@ def bucket_counts(texts: DataFrame, buckets: int, longest: int, text_column: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for part in _pieces(batch[0]):
-                for _, sums in _runs(part, longest):
+            for start, length in slices(batch[0]):
+                for _, sums in _runs(batch[0].slice(start, length), longest):
                     counts += np.bincount(sums % buckets, minlength=buckets)
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
@@ -87,8 +80,8 @@ def weigh(docs: DataFrame, gains: np.ndarray, longest: int, id_column: str = "do
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, done = batch[0], 0
-            for part in _pieces(batch[1]):
+            for start, length in slices(batch[1]):
+                part = batch[1].slice(start, length)
                 n_words, n_runs, total = np.zeros((3, len(part)), np.int64)
                 for width, (rows, sums) in enumerate(_runs(part, longest), 1):
                     if len(rows):
@@ -99,9 +92,8 @@ def weigh(docs: DataFrame, gains: np.ndarray, longest: int, id_column: str = "do
                     if width == 1:
                         n_words = n_runs.copy()
                 weights = total // np.maximum(n_runs, 1)
-                yield pa.RecordBatch.from_arrays([ids.slice(done, len(part)), *map(pa.array, (n_words, n_runs, weights))],
+                yield pa.RecordBatch.from_arrays([batch[0].slice(start, length), *map(pa.array, (n_words, n_runs, weights))],
                                                  ["id", "n_words", "n_features", "weight"])
-                done += len(part)
 
     picked = docs.select(F.col(id_column).alias("id"), text_column)
     return picked.mapInArrow(apply, f"id {dict(picked.dtypes)['id']}, n_words long, n_features long, weight long")

@@ -12,6 +12,7 @@ from marketlake.llm import (
     embedding_dedup,
     importance_sampling,
     language_id,
+    language_scoring,
     lexical_search,
     personal_data,
     piece_encoding,
@@ -104,6 +105,12 @@ def encode_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", "pieces", F.coalesce(back == F.col("text"), F.col("text").isNull()).alias("round_trip"))
 
 
+def score_document_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under models learned without a held-out tenth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_scoring.score_documents(read_table(spark, tables_dir, "documents"), held_out)
+
+
 def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item."""
     return lexical_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
