@@ -112,9 +112,10 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, buckets: int
     gains = bucket_gains(bucket_counts(docs, buckets, longest, text_column), bucket_counts(target, buckets, longest, text_column))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = weigh(docs, gains, longest, id_column, text_column).select(
+    # Written first, as Spark reads rows twice to divide them into ranges.
+    scored = materialize(weigh(docs, gains, longest, id_column, text_column).select(
         "id", "n_features", "weight", (F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))).alias("score"),
-        (F.col("n_words") >= min_words).alias("fit"))
+        (F.col("n_words") >= min_words).alias("fit")))
     # Ranges of the ranking, written once so that their limits hold for every later read.
     order = [F.desc("fit"), F.desc("score"), F.asc_nulls_last("id")]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
