@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.recurrent_model import Adam, Network, Shape, lanes
+from marketlake.llm.recurrent_model import Adam, Network, Shape, even_lanes, lanes
 from marketlake.llm.text_batches import slices
 from marketlake.sources.tables import materialize, scratch_path
 
@@ -176,7 +176,8 @@ def train_network(coded: DataFrame, shape: Shape, start: np.ndarray, rounds: int
         def train(batches: Iterator[pa.RecordBatch], flat=flat, rate=rate / (1 + number / 2)) -> Iterator[pa.RecordBatch]:
             network, optimiser, read = Network(shape, flat.copy()), Adam(shape.size, rate), 0
             for _, _, _, words, lengths in _in_lanes(batches):
-                network.train(words, lengths, optimiser)
+                # A text cut between lanes loses its state there, and no lane runs on alone.
+                network.train(words, even_lanes(len(words), len(lengths)), optimiser)
                 read += len(words)
             if read:
                 yield pa.RecordBatch.from_arrays(

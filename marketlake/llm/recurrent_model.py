@@ -22,9 +22,9 @@ class Shape:
     Word 0 is the end of a text.
     """
 
-    classes: int = 32
-    members: int = 32
-    kinds: int = 32
+    classes: int = 16
+    members: int = 64
+    kinds: int = 16
     width: int = 16
 
     @property
@@ -74,6 +74,11 @@ def lanes(lengths: np.ndarray, count: int) -> list[list[int]]:
     return [dealt[lane] for _, lane in sorted(heap, reverse=True)]
 
 
+def even_lanes(words: int, count: int) -> np.ndarray:
+    """Lengths of ``count`` lanes, at most one word apart; texts may go on from one lane to the next."""
+    return words // count + (np.arange(count) < words % count)
+
+
 def _windows(lengths: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of the words that each window covers, by step and lane, and which of them exist; lanes get shorter."""
     starts = np.cumsum(lengths) - lengths
@@ -125,7 +130,6 @@ class Network:
         def softmax(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
             """Log probability of the row ``right`` in each column; leaves the gradient in ``logits``."""
             columns = np.arange(len(right))
-            logits -= logits.max(axis=0)
             picked = logits[right, columns]
             np.exp(logits, out=logits)
             sums = logits.sum(axis=0)
@@ -167,6 +171,8 @@ class Network:
     def train(self, words: np.ndarray, lengths: np.ndarray, optimiser: Adam, steps: int = 16) -> None:
         """One pass over the lanes; gradients reach back to the start of a window, states come from before it."""
         h, own = self.shape.width, self.own
+        # States lie between -1 and 1, so that no exponential in a softmax can overflow.
+        limit = 60 / h
         state = np.zeros((h, len(lengths)), np.float32)
         flat = np.zeros_like(self.flat)
         grads = self.shape.arrays(flat)
@@ -203,6 +209,8 @@ class Network:
             grads["inner"] += own["embed"][met].T @ summed.T
             grads["embed"][met] += summed.T @ own["inner"].T
             optimiser.move(self.flat, flat)
+            for name in "outer", "member":
+                np.clip(own[name], -limit, limit, out=own[name])
             state = states[:, -1]
 
 
