@@ -522,7 +522,9 @@ def hourly_return_correlation(silver: DataFrame, min_buckets: int = 24, assets_p
     var_a = F.col("n") * F.col("saa") - F.col("sa") * F.col("sa")
     var_b = F.col("n") * F.col("sbb") - F.col("sb") * F.col("sb")
     cov = F.col("n") * F.col("sab") - F.col("sa") * F.col("sb")
-    corr = F.when((var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
+    # The sums of a series that never changes leave a rounding error instead of zero.
+    moves = (var_a > 1e-12 * F.col("n") * F.col("saa")) & (var_b > 1e-12 * F.col("n") * F.col("sbb"))
+    corr = F.when(moves, cov / F.sqrt(var_a * var_b))
     return sums.where(F.col("n") >= min_buckets).select(
         "id_a", "id_b", F.col("n").cast("long").alias("n"), corr.alias("corr")
     )

@@ -553,3 +553,15 @@ SELECT watchlist_id, vs_currency, ingest_date, members,
        100 * exp(sum(ln(growth)) OVER (PARTITION BY watchlist_id, vs_currency ORDER BY ingest_date)) AS index_level
 FROM daily
 """
+
+# Quotes 1% above the lowest or below the highest price of their last 15 minutes.
+PRICE_ALERTS_SQL = f"""
+WITH quotes AS (
+  SELECT id, vs_currency, {iso_ts('ingest_ts_utc')} AS ts, max(current_price) AS price FROM silver_quotes
+  WHERE id <> '' AND vs_currency IS NOT NULL AND isfinite(current_price) AND current_price > 0 GROUP BY ALL
+), ranged AS (
+  SELECT *, min(price) OVER w AS low, max(price) OVER w AS high FROM quotes WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY id, vs_currency ORDER BY ts RANGE BETWEEN INTERVAL 15 MINUTE PRECEDING AND CURRENT ROW)
+)
+SELECT id, vs_currency, ts AS quote_ts, price, low, high FROM ranged WHERE price >= low * 1.01 OR price <= high * 0.99
+"""

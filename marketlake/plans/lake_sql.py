@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.sources.versions import current_folder
+
 SILVER_DDL = (
     "ingest_ts_utc STRING, source STRING, endpoint STRING, vs_currency STRING, id STRING, symbol STRING, "
     "name STRING, current_price DOUBLE, market_cap DOUBLE, market_cap_rank INT, total_volume DOUBLE, "
@@ -60,10 +62,10 @@ def refresh_table(spark: SparkSession, name: str, partitioned: bool = True) -> N
 
 
 def register_lake_tables(spark: SparkSession, silver_path: str, gold_base: str) -> list[str]:
-    """Registers silver, hourly_aggregates, daily_aggregates and latest_snapshot."""
+    """Registers silver (its current version), hourly_aggregates, daily_aggregates and latest_snapshot."""
     base = gold_base.rstrip("/")
     for name, (ddl, partitions, folder) in LAKE_TABLES.items():
-        path = silver_path if folder is None else f"{base}/{folder}"
+        path = current_folder(spark, silver_path) if folder is None else f"{base}/{folder}"
         register_table(spark, name, path, ddl, partitions)
     return list(LAKE_TABLES)
 

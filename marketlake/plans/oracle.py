@@ -68,6 +68,7 @@ def oracle_queries() -> dict[str, str]:
         "incremental_hourly_refresh": j.INCREMENTAL_HOURLY_REFRESH_SQL,
         "normalise_hour_partitions": j.NORMALISE_HOUR_PARTITIONS_SQL,
         "compact_silver": j.COMPACT_SILVER_SQL,
+        "repair_silver_history": j.REPAIR_SILVER_HISTORY_SQL,
         "snapshot_changes": j.SNAPSHOT_CHANGES_SQL,
         "refresh_gold": j.REFRESH_GOLD_SQL,
         "register_lake_tables": j.REGISTER_LAKE_TABLES_SQL,
@@ -75,6 +76,7 @@ def oracle_queries() -> dict[str, str]:
         "hourly_orchestration": j.HOURLY_ORCHESTRATION_SQL,
         "catch_up_missed_hours": j.CATCH_UP_MISSED_HOURS_SQL,
         "stream_hourly_aggregates": r.HOURLY_AGGREGATES_SQL,
+        "stream_price_alerts": r.PRICE_ALERTS_SQL,
         "stream_latest_snapshot": r.LATEST_SNAPSHOT_SQL,
         "stream_bronze_to_silver": j.SILVER_BACKFILL_SQL,
     }

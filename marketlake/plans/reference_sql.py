@@ -8,7 +8,7 @@ from marketlake.operators.reference_sql import (
     LATEST_SNAPSHOT_SQL,
     element_measure_sql,
 )
-from marketlake.operators.sql_snippets import partition_start, utc
+from marketlake.operators.sql_snippets import event_ts, iso_ts, partition_start, utc
 from marketlake.schemas import DOUBLE_MEASURES, SILVER_COLUMNS
 
 _MEASURE_COLS = ", ".join(
@@ -150,3 +150,14 @@ files AS (SELECT b.* FROM bronze_objects b WHERE EXISTS (
   SELECT 1 FROM missed m WHERE m.ingest_date = b.ingest_date AND m.ingest_hour = b.ingest_hour))
 {_FLATTEN_FILES}
 """
+
+# Every quote once, under the UTC hour of its own time, else under its two-digit partition hour.
+REPAIR_SILVER_HISTORY_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT * REPLACE (
+    strftime({utc(event_ts())}, '%Y-%m-%d') AS ingest_date, strftime({utc(event_ts())}, '%H') AS ingest_hour,
+    translate(symbol, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS symbol,
+    translate(vs_currency, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS vs_currency)
+  FROM (SELECT {_SILVER_ORDER} FROM silver_quotes) WHERE {event_ts()} IS NOT NULL
+)
+"""

@@ -4,7 +4,8 @@ Silver is always read with the declared schema, so partition values stay the
 exact folder text ('7' and '07' remain different partitions) and absent
 columns read as NULL. Writes replace only the hour partitions present in the
 written rows (dynamic partition overwrite), which makes reloading an hour
-idempotent and leaves every other hour untouched.
+idempotent and leaves every other hour untouched. Jobs that rewrite the whole
+history publish it as a new version; every function here works on the current one.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schemas import PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from marketlake.sources.gold import cluster_by_partition
+from marketlake.sources.versions import current_folder
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Reads Silver history with text partition keys, columns in Silver order."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(path.rstrip("/")).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(current_folder(spark, path)).select(*SILVER_COLUMNS)
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str]:
@@ -27,7 +29,7 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
     A store without files lacks no column.
     """
     try:
-        return spark.read.parquet(path.rstrip("/")).columns
+        return spark.read.parquet(current_folder(spark, path)).columns
     except AnalysisException as exc:
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
@@ -64,5 +66,5 @@ def write_silver_hours(silver: DataFrame, path: str, one_file_per_hour: bool = F
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path.rstrip("/"))
+        .parquet(current_folder(silver.sparkSession, path))
     )

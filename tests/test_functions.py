@@ -131,6 +131,13 @@ def test_json_body_helpers(spark):
     assert [r["ok"] for r in got] == [True, True, True, True, False, False, True]
 
 
+@pytest.mark.parametrize("body", ['{"a":1}] junk', "1],[2", '[{"id":"x"}]]', "1,2", "", " ", '[{"id":', "[1] 2", '{"a":1},"b"'])
+def test_text_after_the_value_is_no_json(spark, body):
+    # Broken bodies made up for the test.
+    df = spark.createDataFrame([(body,)], "b string")
+    assert tuple(df.select(valid_json("b"), item_count("b")).first()) == (False, None)
+
+
 def test_poll_id_uses_utc_second_and_body_digest(spark):
     import hashlib
 

@@ -18,6 +18,7 @@ def _jobs(tmp: str):
         "snapshot_changes": gold_jobs.snapshot_changes,
         "silver_backfill": lambda s, d: silver_jobs.silver_backfill(s, d, f"{tmp}/silver"),
         "bronze_to_silver": lambda s, d: silver_jobs.bronze_to_silver_table(s, d, silver_path=f"{tmp}/silver"),
+        "repair_silver_history": lambda s, d: silver_jobs.repair_silver_history(s, d, f"{tmp}/silver", f"{tmp}/quarantine"),
         "gate_partitions": orchestration.gate_partitions_report,
         "hourly_orchestration": lambda s, d: orchestration.hourly_orchestration(s, d, f"{tmp}/silver"),
         "catch_up_missed_hours": lambda s, d: orchestration.catch_up_missed_hours(s, d, f"{tmp}/silver"),

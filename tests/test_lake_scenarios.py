@@ -15,6 +15,7 @@ from marketlake.plans import gold_jobs, silver_jobs
 from marketlake.schemas import DAILY_GOLD_SCHEMA, HOURLY_GOLD_SCHEMA, SILVER_SCHEMA
 from marketlake.sources.bronze import bronze_file_schema, read_bronze_files
 from marketlake.sources.silver import read_silver, write_silver_hours
+from marketlake.sources.versions import current_folder
 from marketlake.streaming import jobs as streaming
 
 # Bronze files made up for the test: (date, hour, file name, content). They cover
@@ -212,8 +213,8 @@ def test_compact_writes_one_file_per_partition(spark, tmp_path):
     extra = read_silver(spark, path).where(F.col("ingest_hour") == "07")
     write_silver_hours(read_silver(spark, path).unionByName(extra).where(F.col("ingest_hour") == "07"), path)
     silver_jobs.compact_silver(spark, path)
-    for folder in glob.glob(f"{path}/ingest_date=*/ingest_hour=*"):
-        assert len(glob.glob(f"{folder}/*.parquet")) == 1
+    folders = glob.glob(f"{current_folder(spark, path)}/ingest_date=*/ingest_hour=*")
+    assert folders and all(len(glob.glob(f"{folder}/*.parquet")) == 1 for folder in folders)
     assert read_silver(spark, path).count() == rows + 1
 
 
