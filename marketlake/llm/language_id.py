@@ -8,12 +8,12 @@ penalty; a single foreign word then stays part of its sentence.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ SCRIPT_STARTS = [
     (0xD7B0, "other"), (0xF900, "Han"), (0xFB00, "other"), (0x20000, "Han"),
 ]
 _STARTS = np.array([s for s, _ in SCRIPT_STARTS])
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _CHARS_AT_ONCE = 1 << 22
 _KEPT_WORDS = 1_000_000
 

@@ -20,10 +20,10 @@ def test_languages_of_held_out_and_mixed_texts(spark, with_odd_columns):
     judged = language_id.identify(docs.where(held_out & docs.lang.isNotNull() & docs.text.isNotNull()), model)
     assert judged.count() > 50 and judged.where("lang != lang_pred").count() <= 1
     english, german = (WORDS["en"] + " ") * 2, (WORDS["de"] + " ") * 3
-    odd = spark.createDataFrame([(1, english + german), (2, None), (3, "12 !?"), (4, "дом")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, english + german), (2, None), (3, "12 !?"), (4, "дом"), (5, "½ ² ① Ⅷ")], "doc_id long, text string")
     found = {r.doc_id: r for r in language_id.identify(odd, model).collect()}
     assert [(s.start, s.lang) for s in found[1].spans] == [(0, "en"), (len(english), "de")] and found[1].lang_pred == "de"
-    assert (found[2].lang_pred, found[3].lang_pred, found[4].lang_pred) == ("und", "und", "ru")
+    assert [found[i].lang_pred for i in (2, 3, 4, 5)] == ["und", "und", "ru", "und"]
     untaught = language_id.identify(odd, language_id.learn(docs.where("false")))
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
