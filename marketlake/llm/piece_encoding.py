@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.piece_model import SPACE, PieceModel, read_model
+from marketlake.llm.text_batches import slices
 from marketlake.sources.tables import scratch_path
 
 _WORDS_AT_ONCE = 10_000
-#: Words from this length on are cut where no piece can lie across the cut.
-_LONG = 62
+#: Whole words whose ids are kept for the next text.
+_KNOWN_WORDS = 100_000
 #: Stands for the missing id of a letter that is no piece, in 24 bits.
 _NO_PIECE = (1 << 24) - 1
 
@@ -89,26 +90,11 @@ def _is_plain(text: str) -> bool:
     return not ("  " in text or SPACE in text or text[0] == " " or text[-1] == " ")
 
 
-def _key(part: str) -> str:
-    """Where a part of a text stands in a dictionary: without its leading space mark, as words come out of a split text."""
-    return part[1:] if part[0] == SPACE else f" {part}"
+def _list_units(units: str):
+    """Lists the distinct units of the texts of each block."""
 
-
-class _Dictionary(dict):
-    """Piece ids, as bytes, of the words and parts of one block. Long words are put together from their parts."""
-
-    def __init__(self, parts_in):
-        self.parts_in = parts_in
-
-    def __missing__(self, word: str) -> bytes:
-        return b"".join([self[_key(p)] for p in self.parts_in(SPACE + word)])
-
-
-def _list_words(units: str):
-    """Lists what the texts of each block are made of: words, and for long words and odd spacing parts of them."""
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts_in = regex.compile(units).findall
+    def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units_in = regex.compile(units).findall
         words: dict[int, set[str]] = {}
         found: dict[int, set[str]] = {}
         for batch in batches:
@@ -116,51 +102,58 @@ def _list_words(units: str):
                 if _is_plain(text):
                     words.setdefault(block, set()).update(text.split(" "))
                 else:
-                    found.setdefault(block, set()).update(parts_in(SPACE + text.replace(" ", SPACE)))
+                    found.setdefault(block, set()).update(units_in(SPACE + text.replace(" ", SPACE)))
         for block in words.keys() | found.keys():
             distinct = found.pop(block, set())
             for word in words.pop(block, ()):
-                distinct.update([SPACE + word] if len(word) < _LONG else parts_in(SPACE + word))
+                distinct.update(units_in(SPACE + word))
             listed = list(distinct)
             for i in range(0, len(listed), _WORDS_AT_ONCE):
                 part = pa.array(listed[i:i + _WORDS_AT_ONCE], pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), part], ["block", "word"])
 
-    return list_words
+    return list_units
 
 
 def _look_up(columns: list[str], text: str, units: str):
     """Encodes the texts of each block with the words that come before them."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts_in, block = regex.compile(units).findall, None
-        ids_of = _Dictionary(parts_in)
+        units_in, block = regex.compile(units).findall, None
+        ids_of: dict[str, bytes] = {}
+        known: dict[str, bytes] = {}
 
         def encode(whole: str | None) -> bytes:
             if not whole:
                 return b""
-            words = whole.split(" ") if _is_plain(whole) else map(_key, parts_in(SPACE + whole.replace(" ", SPACE)))
-            return b"".join(map(ids_of.__getitem__, words))
+            if not _is_plain(whole):
+                return b"".join(map(ids_of.__getitem__, units_in(SPACE + whole.replace(" ", SPACE))))
+            words = whole.split(" ")
+            if len(known) > _KNOWN_WORDS:
+                known.clear()
+            for word in set(words).difference(known):
+                known[word] = b"".join(map(ids_of.__getitem__, units_in(SPACE + word)))
+            return b"".join(map(known.__getitem__, words))
 
         for batch in batches:
             numbers = batch["block"].to_numpy()
             starts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist()]
             for start, stop in zip(starts, [*starts[1:], len(numbers)]):
                 if numbers[start] != block:
-                    block = numbers[start]
-                    ids_of.clear()
+                    block, ids_of, known = numbers[start], {}, {}
                 rows = batch.slice(start, stop - start)
                 n_words = len(rows) - int(rows["is_text"].to_numpy().sum())
                 words, texts = rows.slice(0, n_words), rows.slice(n_words)
                 ends = (4 * np.cumsum(words["pieces"].value_lengths().to_numpy())).tolist()
                 data = words["pieces"].flatten().to_numpy().tobytes()
-                ids_of.update(zip(map(_key, words["word"].to_pylist()), [data[i:j] for i, j in zip([0, *ends], ends)]))
-                if len(texts):
-                    encoded = [encode(t) for t in texts[text].to_pylist()]
+                ids_of.update(zip(words["word"].to_pylist(), [data[i:j] for i, j in zip([0, *ends], ends)]))
+                for first, length in slices(texts[text]):
+                    own = texts.slice(first, length)
+                    encoded = [encode(t) for t in own[text].to_pylist()]
                     offsets = np.cumsum([0, *map(len, encoded)]) // 4
                     pieces = pa.ListArray.from_arrays(
                         pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-                    yield pa.RecordBatch.from_arrays([*(texts[c] for c in columns), pieces], [*columns, "pieces"])
+                    yield pa.RecordBatch.from_arrays([*(own[c] for c in columns), pieces], [*columns, "pieces"])
 
     return look_up
 
@@ -182,7 +175,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     rows = rows.withColumn("block", F.pmod(F.xxhash64(*hashed), F.lit(blocks)).cast("int"))
     needed = (
         rows.where(F.length(text) > 0).select("block", F.col(text).alias("text")).repartition(blocks, "block")
-        .mapInArrow(_list_words(model.units), "block int, word string")
+        .mapInArrow(_list_units(model.units), "block int, word string")
         .groupBy("word").agg(F.collect_list("block").alias("in_blocks"))
     )
     path = scratch_path(docs.sparkSession, "words")
