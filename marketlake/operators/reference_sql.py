@@ -565,3 +565,21 @@ WITH quotes AS (
 )
 SELECT id, vs_currency, ts AS quote_ts, price, low, high FROM ranged WHERE price >= low * 1.01 OR price <= high * 0.99
 """
+
+# Prices far from the median of the eleven around them, by their median difference from it.
+OUTLIER_QUOTES_SQL = """
+WITH points AS (
+  SELECT DISTINCT point_id, observed_at, asset_id, price,
+    translate(vs_currency, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS vs_currency
+  FROM price_points WHERE isfinite(price) AND price > 0
+), placed AS (
+  SELECT *, list(price) OVER (series ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS near, row_number() OVER series AS position,
+    count(*) OVER (PARTITION BY asset_id, vs_currency) AS total
+  FROM points WINDOW series AS (PARTITION BY asset_id, vs_currency ORDER BY observed_at, point_id)
+), judged AS (
+  SELECT *, list_median(near) AS median_price FROM placed WHERE position BETWEEN 6 AND total - 5
+)
+SELECT point_id, observed_at, asset_id, vs_currency, price, median_price FROM judged
+WHERE abs(price - median_price) > 5 * list_median([abs(p - median_price) FOR p IN near])
+  AND abs(price - median_price) > 0.01 * median_price
+"""
