@@ -29,7 +29,7 @@ SCRIPT_STARTS = [
 ]
 _STARTS = np.array([s for s, _ in SCRIPT_STARTS])
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-_CHARS_AT_ONCE = 1 << 22
+_CHARS_AT_ONCE = 1 << 20
 _KEPT_WORDS = 200_000
 
 
