@@ -76,6 +76,7 @@ def oracle_queries() -> dict[str, str]:
         "hourly_orchestration": j.HOURLY_ORCHESTRATION_SQL,
         "catch_up_missed_hours": j.CATCH_UP_MISSED_HOURS_SQL,
         "stream_hourly_aggregates": r.HOURLY_AGGREGATES_SQL,
+        "market_at": j.MARKET_AT_SQL,
         "outlier_quotes": r.OUTLIER_QUOTES_SQL,
         "stream_price_alerts": r.PRICE_ALERTS_SQL,
         "stream_latest_snapshot": r.LATEST_SNAPSHOT_SQL,

@@ -161,3 +161,26 @@ SELECT DISTINCT * FROM (
   FROM (SELECT {_SILVER_ORDER} FROM silver_quotes) WHERE {event_ts()} IS NOT NULL
 )
 """
+
+
+def _quotes_at(time: str) -> str:
+    """Each pair's latest usable quote within 24 hours before a time."""
+    return f"""(
+  SELECT * FROM quotes WHERE ts BETWEEN {time} - INTERVAL 24 HOURS AND {time}
+  QUALIFY row_number() OVER (PARTITION BY id, currency ORDER BY ts DESC, current_price DESC, market_cap DESC NULLS LAST) = 1)"""
+
+
+# The market on 15 March 2026 at noon (UTC), beside the prices of the day before.
+MARKET_AT_SQL = f"""
+WITH quotes AS (
+  SELECT id, translate(vs_currency, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS currency,
+    {iso_ts('ingest_ts_utc')} AS ts, current_price, market_cap
+  FROM silver_quotes
+  WHERE vs_currency IS NOT NULL AND isfinite(current_price) AND current_price > 0 AND ingest_date BETWEEN '2026-03-13' AND '2026-03-16'
+    AND regexp_full_match(ingest_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+)
+SELECT n.id, n.currency AS vs_currency, n.ts AS quote_ts, n.current_price AS price, n.market_cap, b.current_price AS price_before,
+  100 * (n.current_price / b.current_price - 1) AS change_pct
+FROM {_quotes_at("TIMESTAMPTZ '2026-03-15 12:00:00+00:00'")} n
+LEFT JOIN {_quotes_at("TIMESTAMPTZ '2026-03-14 12:00:00+00:00'")} b ON b.id = n.id AND b.currency = n.currency
+"""

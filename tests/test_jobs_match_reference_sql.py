@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import gold_jobs, oracle, orchestration, price_jobs, silver_jobs
+from marketlake.plans import gold_jobs, market_sql, oracle, orchestration, price_jobs, silver_jobs
 from tests.compare import assert_same_rows
 
 
@@ -20,6 +20,7 @@ def _jobs(tmp: str):
         "bronze_to_silver": lambda s, d: silver_jobs.bronze_to_silver_table(s, d, silver_path=f"{tmp}/silver"),
         "repair_silver_history": lambda s, d: silver_jobs.repair_silver_history(s, d, f"{tmp}/silver", f"{tmp}/quarantine"),
         "outlier_quotes": lambda s, d: price_jobs.outlier_quotes(s, d, f"{tmp}/history"),
+        "market_at": market_sql.market_at,
         "gate_partitions": orchestration.gate_partitions_report,
         "hourly_orchestration": lambda s, d: orchestration.hourly_orchestration(s, d, f"{tmp}/silver"),
         "catch_up_missed_hours": lambda s, d: orchestration.catch_up_missed_hours(s, d, f"{tmp}/silver"),

@@ -89,3 +89,18 @@ def test_sql_over_registered_tables_prunes_partitions(spark, sf_small, tmp_path)
     finally:
         for name in lake_sql.LAKE_TABLES:
             spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
+def test_market_function_reads_only_the_days_around_its_time(spark, sf_tiny, tmp_path):
+    from marketlake.plans.market_sql import register_market_functions
+    from marketlake.sources.silver import read_silver, write_silver_hours
+    from marketlake.sources.tables import table_path
+
+    store = str(tmp_path / "silver")
+    write_silver_hours(read_silver(spark, table_path(sf_tiny, "silver_quotes")), store)
+    register_market_functions(read_silver(spark, store))
+    for day, before, after in ("2026-03-15", "2026-03-13", "2026-03-16"), ("2026-03-09", "2026-03-07", "2026-03-10"):
+        found = spark.sql(f"SELECT * FROM market_at(TIMESTAMP'{day} 12:00:00+00:00') WHERE vs_currency = 'usd'")
+        pruned = next(line for line in _plan(found).splitlines() if line.startswith("PartitionFilters"))
+        assert f">= {before})" in pruned and f"<= {after})" in pruned
+        assert found.count() > 0
