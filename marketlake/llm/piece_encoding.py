@@ -7,12 +7,14 @@ with Spark's higher-order functions merges the word's letters in the order of th
 edges' scores, as the library does, until its pieces are left.
 
 Texts and the encoded words that they need meet in blocks of documents, so that no
-task holds the dictionary of the whole corpus.
+task holds the dictionary of the whole corpus. A bounded number of frequent words, which
+nearly every block needs, goes to all tasks instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,12 @@ from marketlake.llm.piece_model import SPACE, PieceModel, read_model
 from marketlake.llm.text_batches import slices
 from marketlake.sources.tables import scratch_path
 
-_WORDS_AT_ONCE = 10_000
-#: Whole words whose ids are kept for the next text.
-_KNOWN_WORDS = 100_000
+#: Frequent words that all tasks know, at most, how long they are, and about how many texts they are looked for in.
+_COMMON_WORDS, _LONGEST_COMMON_WORD, _TEXTS_FOR_COMMON_WORDS = 100_000, 40, 20_000
+#: Words that a task gathers before it lists them.
+_WORDS_HELD = 500_000
+#: Further whole words whose ids are kept for the next text.
+_KNOWN_WORDS = 50_000
 #: Stands for the missing id of a letter that is no piece, in 24 bits.
 _NO_PIECE = (1 << 24) - 1
 
@@ -90,33 +95,73 @@ def _is_plain(text: str) -> bool:
     return not ("  " in text or SPACE in text or text[0] == " " or text[-1] == " ")
 
 
-def _list_units(units: str):
-    """Lists the distinct units of the texts of each block."""
+@dataclass
+class CommonWords:
+    """Ids, as bytes, of frequent words and of the units that they are cut into."""
+
+    words: dict[str, bytes]
+    units: dict[str, bytes]
+
+
+def common_words(texts: DataFrame, model: PieceModel) -> CommonWords:
+    """The most frequent words of some texts, encoded.
+
+    Nearly every block needs these words, so they go to all tasks at once instead of once for
+    each block. Which words they are changes no result. Their number has a fixed bound, and so
+    has the number of texts that are looked at to find them.
+    """
+    spark, column = texts.sparkSession, texts.columns[0]
+    fraction = min(1.0, _TEXTS_FOR_COMMON_WORDS / max(1, texts.count()))
+    frequent = (
+        texts.sample(fraction, seed=0).select(F.explode(F.split(column, " ")).alias("word"))
+        .where(f"length(word) between 1 and {_LONGEST_COMMON_WORD} and not contains(word, '{SPACE}')")
+        .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(_COMMON_WORDS)
+        .select("word").toArrow()["word"].to_pylist())
+    units_in = regex.compile(model.units).findall
+    cut = {word: units_in(SPACE + word) for word in frequent}
+    units = pa.table({"word": pa.array(sorted(set().union(*cut.values())), pa.string())})
+    encoded = encode_words(spark.createDataFrame(units), model).toArrow()
+    ids = {word: np.array(pieces, np.int32).tobytes() for word, pieces in zip(encoded["word"].to_pylist(), encoded["pieces"].to_pylist())}
+    return CommonWords({word: b"".join(map(ids.__getitem__, parts)) for word, parts in cut.items()}, ids)
+
+
+def _list_units(units: str, common: CommonWords):
+    """Lists the units that the texts of each block need besides the common ones; some more than once."""
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units_in = regex.compile(units).findall
         words: dict[int, set[str]] = {}
         found: dict[int, set[str]] = {}
-        for batch in batches:
-            for block, text in zip(batch["block"].to_pylist(), batch["text"].to_pylist()):
-                if _is_plain(text):
-                    words.setdefault(block, set()).update(text.split(" "))
-                else:
-                    found.setdefault(block, set()).update(units_in(SPACE + text.replace(" ", SPACE)))
-        for block in words.keys() | found.keys():
-            distinct = found.pop(block, set())
-            for word in words.pop(block, ()):
-                distinct.update(units_in(SPACE + word))
-            listed = list(distinct)
-            for i in range(0, len(listed), _WORDS_AT_ONCE):
-                part = pa.array(listed[i:i + _WORDS_AT_ONCE], pa.string())
+        held = 0
+
+        def listed() -> Iterator[pa.RecordBatch]:
+            for block in words.keys() | found.keys():
+                distinct = found.pop(block, set())
+                for word in words.pop(block, ()):
+                    distinct.update(units_in(SPACE + word))
+                part = pa.array(distinct.difference(common.units), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), part], ["block", "word"])
 
+        for batch in batches:
+            for first, length in slices(batch["text"]):
+                own = batch.slice(first, length)
+                for block, text in zip(own["block"].to_pylist(), own["text"].to_pylist()):
+                    if _is_plain(text):
+                        new, into = set(text.split(" ")).difference(common.words), words
+                    else:
+                        new, into = set(units_in(SPACE + text.replace(" ", SPACE))).difference(common.units), found
+                    into.setdefault(block, set()).update(new)
+                    held += len(new)
+                if held > _WORDS_HELD:
+                    yield from listed()
+                    held = 0
+        yield from listed()
+
     return list_units
 
 
-def _look_up(columns: list[str], text: str, units: str):
-    """Encodes the texts of each block with the words that come before them."""
+def _look_up(columns: list[str], text: str, units: str, common: CommonWords):
+    """Encodes the texts of each block with the common words and those that come before the texts."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units_in, block = regex.compile(units).findall, None
@@ -129,8 +174,9 @@ def _look_up(columns: list[str], text: str, units: str):
             if not _is_plain(whole):
                 return b"".join(map(ids_of.__getitem__, units_in(SPACE + whole.replace(" ", SPACE))))
             words = whole.split(" ")
-            if len(known) > _KNOWN_WORDS:
+            if len(known) > len(common.words) + _KNOWN_WORDS:
                 known.clear()
+                known.update(common.words)
             for word in set(words).difference(known):
                 known[word] = b"".join(map(ids_of.__getitem__, units_in(SPACE + word)))
             return b"".join(map(known.__getitem__, words))
@@ -140,7 +186,7 @@ def _look_up(columns: list[str], text: str, units: str):
             starts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist()]
             for start, stop in zip(starts, [*starts[1:], len(numbers)]):
                 if numbers[start] != block:
-                    block, ids_of, known = numbers[start], {}, {}
+                    block, ids_of, known = numbers[start], dict(common.units), dict(common.words)
                 rows = batch.slice(start, stop - start)
                 n_words = len(rows) - int(rows["is_text"].to_numpy().sum())
                 words, texts = rows.slice(0, n_words), rows.slice(n_words)
@@ -167,16 +213,17 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     """
     model = read_model(model_file)
     docs = docs.drop("pieces")
-    blocks = blocks or 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inner = {name: f"c{i}" for i, name in enumerate(docs.columns)}
     rows = docs.toDF(*inner.values())
     hashed = [F.col(c) for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     text = inner[text_column]
     rows = rows.withColumn("block", F.pmod(F.xxhash64(*hashed), F.lit(blocks)).cast("int"))
+    common = common_words(rows.select(text), model)
     needed = (
-        rows.where(F.length(text) > 0).select("block", F.col(text).alias("text")).repartition(blocks, "block")
-        .mapInArrow(_list_units(model.units), "block int, word string")
-        .groupBy("word").agg(F.collect_list("block").alias("in_blocks"))
+        rows.where(F.length(text) > 0).select("block", F.col(text).alias("text"))
+        .mapInArrow(_list_units(model.units, common), "block int, word string")
+        .groupBy("word").agg(F.collect_set("block").alias("in_blocks"))
     )
     path = scratch_path(docs.sparkSession, "words")
     needed.write.parquet(path)
@@ -187,7 +234,7 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     schema = rows.select(*inner.values(), F.array().cast("array<int>").alias("pieces")).schema
     return (
         together.repartition(blocks, "block").sortWithinPartitions("block", "is_text")
-        .mapInArrow(_look_up(list(inner.values()), text, model.units), schema).toDF(*inner, "pieces")
+        .mapInArrow(_look_up(list(inner.values()), text, model.units, common), schema).toDF(*inner, "pieces")
     )
 
 
