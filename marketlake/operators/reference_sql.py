@@ -583,3 +583,35 @@ SELECT point_id, observed_at, asset_id, vs_currency, price, median_price FROM ju
 WHERE abs(price - median_price) > 5 * list_median([abs(p - median_price) FOR p IN near])
   AND abs(price - median_price) > 0.01 * median_price
 """
+
+API_OUTAGES_SQL = """
+WITH calls AS (
+  SELECT DISTINCT call_id, poller_id, called_at, http_status, coalesce(http_status >= 400, true) AS failed FROM api_calls
+), numbered AS (
+  SELECT *, count(*) FILTER (NOT failed) OVER (PARTITION BY poller_id ORDER BY called_at, call_id ROWS UNBOUNDED PRECEDING) AS n,
+         min(CASE WHEN NOT failed THEN called_at END) OVER (
+           PARTITION BY poller_id ORDER BY called_at, call_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_success
+  FROM calls
+)
+SELECT first(call_id ORDER BY called_at, call_id) AS first_call_id, poller_id, min(called_at) AS started_at, min(next_success) AS ended_at,
+       count(*) AS failures, coalesce(list(DISTINCT http_status ORDER BY http_status) FILTER (http_status IS NOT NULL), []) AS statuses
+FROM numbered WHERE failed GROUP BY poller_id, n
+"""
+
+VENUE_TURNOVER_SQL = f"""
+WITH usd AS ({SILVER_IN_USD_SQL}), prices AS (
+  SELECT id, {iso_ts('ingest_ts_utc')} AS ts, max(price_usd) AS price FROM usd
+  WHERE isfinite(price_usd) AND price_usd > 0 GROUP BY ALL HAVING ts IS NOT NULL
+), reports AS (
+  SELECT DISTINCT report_id, reported_at, venue, asset_id, lower(quote_currency) AS currency, volume_24h FROM pair_volumes
+  WHERE isfinite(volume_24h) AND volume_24h >= 0
+), valued AS (
+  SELECT r.*, (reported_at AT TIME ZONE 'UTC')::DATE AS day, volume_24h * price AS value
+  FROM reports r ASOF LEFT JOIN prices p ON r.asset_id = p.id AND r.reported_at >= p.ts
+), pairs AS (
+  SELECT venue, day, avg(value) AS value, count(*) AS n, count(*) - count(value) AS unpriced FROM valued GROUP BY venue, day, asset_id, currency
+), venues AS (
+  SELECT venue, day, sum(value) AS turnover_usd, sum(n)::BIGINT AS reports, sum(unpriced)::BIGINT AS unpriced FROM pairs GROUP BY ALL
+)
+SELECT venue, day, turnover_usd, turnover_usd / nullif(sum(turnover_usd) OVER (PARTITION BY day), 0) AS share, reports, unpriced FROM venues
+"""

@@ -79,6 +79,8 @@ def oracle_queries() -> dict[str, str]:
         "market_at": j.MARKET_AT_SQL,
         "outlier_quotes": r.OUTLIER_QUOTES_SQL,
         "stream_price_alerts": r.PRICE_ALERTS_SQL,
+        "api_outages": r.API_OUTAGES_SQL,
+        "venue_turnover": r.VENUE_TURNOVER_SQL,
         "stream_latest_snapshot": r.LATEST_SNAPSHOT_SQL,
         "stream_bronze_to_silver": j.SILVER_BACKFILL_SQL,
     }

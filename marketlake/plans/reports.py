@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, flatten, gold, indices, ingest, quality, timing
+from marketlake.operators import analytics, flatten, gold, indices, ingest, outages, quality, timing, venues
 from marketlake.schemas import SILVER_SCHEMA
 from marketlake.sources.tables import read_table, table_path
 
@@ -289,3 +289,13 @@ def silver_in_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every watchlist as a daily index weighted by market cap."""
     return indices.watchlist_index(read_table(spark, tables_dir, "watchlists"), silver(spark, tables_dir))
+
+
+def venue_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every venue's daily turnover in US dollars and its share of the market."""
+    return venues.venue_turnover(read_table(spark, tables_dir, "pair_volumes"), silver(spark, tables_dir))
+
+
+def api_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of the API in the pollers' call log."""
+    return outages.api_outages(read_table(spark, tables_dir, "api_calls"))

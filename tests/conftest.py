@@ -14,7 +14,7 @@ if REPO not in sys.path:
 # before the session (and its JVM) exists.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
 
-LAKE_TABLES = ["silver_quotes", "bronze_objects", "responses", "watchlists", "hour_triggers", "pair_volumes", "price_points"]
+LAKE_TABLES = ["silver_quotes", "bronze_objects", "responses", "watchlists", "hour_triggers", "pair_volumes", "price_points", "api_calls"]
 
 
 def data_root() -> str:
