@@ -184,3 +184,5 @@ SELECT n.id, n.currency AS vs_currency, n.ts AS quote_ts, n.current_price AS pri
 FROM {_quotes_at("TIMESTAMPTZ '2026-03-15 12:00:00+00:00'")} n
 LEFT JOIN {_quotes_at("TIMESTAMPTZ '2026-03-14 12:00:00+00:00'")} b ON b.id = n.id AND b.currency = n.currency
 """
+
+ASSET_HISTORY_SQL = "SELECT * FROM silver_quotes WHERE id = 'stablemark'"
