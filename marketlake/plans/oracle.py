@@ -79,6 +79,7 @@ def oracle_queries() -> dict[str, str]:
         "market_at": j.MARKET_AT_SQL,
         "outlier_quotes": r.OUTLIER_QUOTES_SQL,
         "stream_price_alerts": r.PRICE_ALERTS_SQL,
+        "hourly_gold_versions": j.HOURLY_GOLD_VERSIONS_SQL,
         "asset_history": j.ASSET_HISTORY_SQL,
         "api_outages": r.API_OUTAGES_SQL,
         "venue_turnover": r.VENUE_TURNOVER_SQL,

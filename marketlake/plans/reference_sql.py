@@ -8,7 +8,7 @@ from marketlake.operators.reference_sql import (
     LATEST_SNAPSHOT_SQL,
     element_measure_sql,
 )
-from marketlake.operators.sql_snippets import event_ts, iso_ts, partition_start, utc
+from marketlake.operators.sql_snippets import event_ts, hour_int, iso_ts, partition_start, utc
 from marketlake.schemas import DOUBLE_MEASURES, SILVER_COLUMNS
 
 _MEASURE_COLS = ", ".join(
@@ -186,3 +186,21 @@ LEFT JOIN {_quotes_at("TIMESTAMPTZ '2026-03-14 12:00:00+00:00'")} b ON b.id = n.
 """
 
 ASSET_HISTORY_SQL = "SELECT * FROM silver_quotes WHERE id = 'stablemark'"
+
+HOURLY_GOLD_VERSIONS_SQL = f"""
+WITH files AS (
+  SELECT *, greatest(landed_at, {partition_start()} + INTERVAL 1 HOUR) AS published, {hour_int()} AS h
+  FROM bronze_objects WHERE {partition_start()} IS NOT NULL AND len(data) > 0
+), quotes AS (
+  SELECT e.id AS id, e.symbol AS symbol, ingest_date, h, published, {_MEASURE_COLS} FROM (SELECT *, unnest(data) AS e FROM files)
+  WHERE e.id IS NOT NULL AND e.symbol IS NOT NULL
+), versions AS (
+  SELECT DISTINCT id, symbol, ingest_date, h, published AS valid_from FROM quotes
+)
+SELECT id, symbol, ingest_date, h AS ingest_hour, valid_from,
+       lead(valid_from) OVER (PARTITION BY id, symbol, ingest_date, h ORDER BY valid_from) AS valid_to,
+       avg(current_price) AS avg_price, max(current_price) AS max_price, min(current_price) AS min_price,
+       avg(total_volume) AS avg_total_volume, avg(market_cap) AS avg_market_cap, count(*) AS record_count
+FROM versions JOIN quotes USING (id, symbol, ingest_date, h) WHERE published <= valid_from
+GROUP BY id, symbol, ingest_date, h, valid_from
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, flatten, gold, indices, ingest, outages, quality, timing, venues
+from marketlake.operators import analytics, flatten, gold, gold_versions, indices, ingest, outages, quality, timing, venues
 from marketlake.schemas import SILVER_SCHEMA
 from marketlake.sources.tables import read_table, table_path
 
@@ -299,3 +299,8 @@ def venue_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every outage of the API in the pollers' call log."""
     return outages.api_outages(read_table(spark, tables_dir, "api_calls"))
+
+
+def hourly_gold_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of hourly Gold since its first publication, with the time it was valid."""
+    return gold_versions.hourly_gold_versions(bronze(spark, tables_dir))

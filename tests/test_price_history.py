@@ -66,3 +66,26 @@ def test_a_reloaded_hour_replaces_only_its_own_summaries(spark, sf_tiny, tmp_pat
     price_jobs.summarise_prices(own.union(own), path)
     after = {(r.ingest_date, r.ingest_hour, r.id, r.vs_currency): r.samples for r in price_jobs.read_price_summaries(spark, path).collect()}
     assert after == {k: n * (2 if k[:2] == (day, hour) else 1) for k, n in before.items()}
+
+
+def test_late_files_give_new_versions_and_past_ones_can_be_read_again(spark, sf_small):
+    from marketlake.operators.gold_versions import gold_as_of, hourly_gold_versions
+    from marketlake.plans import reports
+
+    # Files made up for the test: landing time, folder hour, and the prices of assets a and b.
+    files = [("07:10", "07", "1", "5"), ("07:50", "7", "3", None), ("09:30", "07", "8", None), ("09:30", "07", "n/a", None),
+             ("11:00", "07", None, "7"), ("11:00", "24", "9", "9")]
+    rows = [(f"2025-02-03T{landed}:00Z", "2025-02-03", hour, [(i, i, price) for i, price in (("a", a), ("b", b)) if price])
+            for landed, hour, a, b in files]
+    made = spark.createDataFrame(rows, "landed string, ingest_date string, ingest_hour string, data array<struct<id: string, symbol: string, current_price: string>>")
+    element = reports.bronze(spark, sf_small).schema["data"].dataType.elementType.names
+    fields = ", ".join(f"'{f}', e.{f}" if f in ("id", "symbol", "current_price") else f"'{f}', cast(null as string)" for f in element)
+    envelopes = made.selectExpr("cast(landed as timestamp) as landed_at", "ingest_date", "ingest_hour", f"transform(data, e -> named_struct({fields})) as data",
+                                *[f"cast(null as string) as {c}" for c in ("ingest_ts_utc", "source", "endpoint", "vs_currency")])
+    versions = hourly_gold_versions(envelopes)
+    got = versions.selectExpr("id", "ingest_hour", "date_format(valid_from, 'HH:mm')", "date_format(valid_to, 'HH:mm')", "avg_price", "max_price", "record_count")
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", 7, "08:00", "09:30", 2.0, 3.0, 2), ("a", 7, "09:30", None, 4.0, 8.0, 4),
+        ("b", 7, "08:00", "11:00", 5.0, 5.0, 1), ("b", 7, "11:00", None, 6.0, 7.0, 2)]
+    assert sorted((r.id, r.record_count) for r in gold_as_of(versions, "2025-02-03T10:00:00Z").collect()) == [("a", 4), ("b", 1)]
+    assert gold_as_of(versions, "2025-02-03T07:59:00Z").isEmpty()
