@@ -163,6 +163,21 @@ def test_stream_equals_batch_after_late_file_and_restart(spark, raw, tmp_path):
     )
 
 
+def test_stream_rebuilds_an_hour_once_for_a_backlog_of_files(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "raw" / "ingest_date=2025-02-03" / "ingest_hour=07"
+    folder.mkdir(parents=True)
+    writes = []
+    write = streaming.write_silver_hours
+    monkeypatch.setattr(streaming, "write_silver_hours", lambda rows, path: (writes.append(path), write(rows, path)))
+    silver, names = str(tmp_path / "silver"), ["a.json", "b c.json", "d.json", "e.json"]
+    for arrived in (names[:3], names[3:]):
+        for name in arrived:
+            (folder / name).write_text('{"vs_currency": "usd", "data": [{"id": "%s"}]}\n' % name)
+        streaming.stream_bronze_to_silver(spark, str(tmp_path / "raw"), silver, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    assert len(writes) == 2
+    assert sorted(r.id for r in read_silver(spark, silver).collect()) == names
+
+
 def _silver_with_mixed_hours(spark, path):
     rows = [
         ("2025-02-03T07:01:00Z", "2025-02-03", "07", "s", "e", "usd", "alpha", "a", "Alpha", 1.0) + (None,) * 9,
