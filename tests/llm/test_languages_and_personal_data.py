@@ -28,6 +28,13 @@ def test_languages_of_held_out_and_mixed_texts(spark, with_odd_columns):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_personal_data_is_learned_from_every_text(spark):
+    # Invented numbers.
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('call +1 (234) 555-', 1000 + id, ' or see 300.', id, '.1.1') as text")
+    # However little the examples weigh together, all of them set the threshold.
+    assert personal_data.learn(docs, sample=16)["thresholds"]["phone"] != personal_data.FEW
+
+
 def test_personal_data_spans(spark, with_odd_columns):
     # Invented numbers and addresses.
     texts = ["Mail a.b@mail.example.com, or 10.20.30.40 now", "4111 1111 1111 1111 and +1 (234) 555-1234", "a@b @ 999.1.1.1 4111111111111112 +12", None, ""]
