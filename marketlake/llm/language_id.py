@@ -31,58 +31,69 @@ _STARTS = np.array([s for s, _ in SCRIPT_STARTS])
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _CHARS_AT_ONCE = 1 << 20
 _KEPT_WORDS = 200_000
+_BUCKET_BITS = 18
+_BUCKETS = 1 << _BUCKET_BITS
 
 
-def script_of(word: str) -> str:
-    """Script of a word's first letter."""
-    return SCRIPT_STARTS[int(np.searchsorted(_STARTS, ord(word[0]), side="right")) - 1][1]
+def _letter_triples(words: list[str]) -> np.ndarray:
+    """Bucket of each letter with its neighbours, all words one after another; words begin and end at a space."""
+    codes = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+    at = np.flatnonzero(codes != ord(" "))
+    mixed = ((codes[at - 1] << np.uint64(42)) | (codes[at] << np.uint64(21)) | codes[at + 1]) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
 
 
-def _triples(word: str) -> list[str]:
-    padded = f" {word} "
-    return [padded[i:i + 3] for i in range(len(word))]
+def _scripts(words: list[str]) -> np.ndarray:
+    """Place in ``SCRIPT_STARTS`` of each word's first letter."""
+    return np.searchsorted(_STARTS, [ord(w[0]) for w in words], side="right") - 1
 
 
-def learn(docs: DataFrame, texts_per_language: int = 2000, id_column: str = "doc_id", text_column: str = "text",
-          language_column: str = "lang") -> dict:
-    """Learns letter triples and scripts of each language from labelled texts.
+def learn(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> dict:
+    """Learns letter triples and scripts of each language from all labelled texts.
 
-    About ``texts_per_language`` whole texts of every language, picked by a hash of their
-    id, are enough and bound the model; rarer languages use all they have. Rows
-    without text or language teach nothing. Returns ``languages``, the log
-    probabilities of ``triples`` per language, the ``rare`` ones' and each language's ``scripts``.
+    Triples are counted in a fixed number of buckets, so the model stays small
+    however many texts and letters there are. Without a labelled text that has a letter, the model has no languages.
     """
-    labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
+    labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
         "text is not null and lang is not null")
-    # One row per language, like the model itself; so the texts need not move.
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("texts") < 1_000_000 * texts_per_language
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, np.ndarray] = {}
+        waiting: dict[str, Counter] = {}
+
+        def add(lang: str) -> None:
+            if found := waiting.pop(lang):
+                words, times = list(found), np.fromiter(found.values(), np.int64, len(found))
+                own = counts.setdefault(lang, np.zeros(_BUCKETS + len(SCRIPT_STARTS)))
+                own[:_BUCKETS] += np.bincount(_letter_triples(words), np.repeat(times, [len(w) for w in words]), _BUCKETS)
+                own[_BUCKETS:] += np.bincount(_scripts(words), times, len(SCRIPT_STARTS))
+
         for batch in batches:
-            found: dict[str, Counter] = {}
             for lang, text in zip(batch["lang"], batch["text"]):
-                counts = found.setdefault(lang, Counter())
-                for word, times in Counter(_WORD.findall(text.lower())).items():
-                    counts[f"script {script_of(word)}"] += times
-                    for triple in _triples(word):
-                        counts[triple] += times
-            rows = [(lang, key, n) for lang, counts in found.items() for key, n in counts.items()]
-            yield pd.DataFrame(rows, columns=["lang", "key", "n"])
-
-    counted = (
-        labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", "text")
-        .mapInPandas(count, "lang string, key string, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
-    )
+                words = waiting.setdefault(lang, Counter())
+                words.update(_WORD.findall(text.lower()))
+                if len(words) > _KEPT_WORDS:
+                    add(lang)
+        for lang in list(waiting):
+            add(lang)
+        for lang, own in counts.items():
+            keys = np.flatnonzero(own)
+            yield pd.DataFrame({"lang": lang, "key": keys, "n": own[keys].astype(np.int64)})
+
+    # At most one row for each language and bucket.
+    counted = labelled.mapInPandas(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
-    is_script = counted["key"].str.startswith("script ")
-    table = counted[~is_script].pivot_table(index="key", columns="lang", values="n", fill_value=0.0, aggfunc="sum")
-    values = table.to_numpy(float).reshape(len(table), len(languages)) + 0.1
-    totals = values.sum(axis=0) + 1.0
-    scripts = counted[is_script].assign(share=lambda s: s["n"] / s.groupby("lang")["n"].transform("sum")).query("share >= 0.01")
+    table = np.zeros((_BUCKETS + len(SCRIPT_STARTS), len(languages)))
+    table[counted["key"].to_numpy(np.int64), np.searchsorted(languages, counted["lang"])] = counted["n"]
+    triples = table[:_BUCKETS]
+    totals = triples.sum(axis=0) + 0.1 * triples.any(axis=1).sum() + 1.0
+    scripts: dict[str, np.ndarray] = {}
+    for (_, script), n in zip(SCRIPT_STARTS, table[_BUCKETS:]):
+        scripts[script] = scripts.get(script, 0.0) + n
+    words = table[_BUCKETS:].sum(axis=0)
     return {
-        "languages": languages, "triples": dict(zip(table.index, np.log(values / totals))), "rare": np.log(0.1 / totals),
-        "scripts": {s[len("script "):]: np.isin(languages, list(g["lang"])) for s, g in scripts.groupby("key")},
+        "languages": languages, "triples": np.log((triples + 0.1) / totals).astype(np.float32),
+        "scripts": {script: n >= 0.01 * words for script, n in scripts.items() if (n >= 0.01 * words).any()},
     }
 
 
@@ -90,8 +101,7 @@ class _WordScores:
     """Scores of words in each language; a word is scored when it is first seen."""
 
     def __init__(self, model: dict):
-        self.places = {triple: i + 1 for i, triple in enumerate(model["triples"])}
-        self.table = np.stack([model["rare"], *model["triples"].values()])
+        self.table = model["triples"]
         self.scripts = model["scripts"]
         self.clear()
 
@@ -102,11 +112,9 @@ class _WordScores:
     def rows(self, words: list[str]) -> np.ndarray:
         """Row in ``scores`` of each word."""
         if new := list(set(words).difference(self.row_of)):
-            place = self.places.get
-            triples = [place(w[i:i + 3], 0) for w in map(" {} ".format, new) for i in range(len(w) - 2)]
             sizes = np.fromiter(map(len, new), np.int64, len(new))
-            scores = np.add.reduceat(self.table[triples], np.cumsum(sizes) - sizes)
-            written = np.searchsorted(_STARTS, [ord(w[0]) for w in new], side="right") - 1
+            scores = np.add.reduceat(self.table[_letter_triples(new)], np.cumsum(sizes) - sizes, dtype=np.float64)
+            written = _scripts(new)
             for k in np.unique(written):
                 allowed = self.scripts.get(SCRIPT_STARTS[k][1])
                 if allowed is not None:

@@ -28,6 +28,17 @@ def test_languages_of_held_out_and_mixed_texts(spark, with_odd_columns):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_languages_are_learned_from_every_text(spark):
+    import random
+
+    rng = random.Random(8)
+    rare = [(lang, "".join(rng.choices(letters, k=9))) for lang, letters in (("aa", "bcdfghjk"), ("bb", "lmnpqrst")) for _ in range(20)]
+    rows = [(i, f"one two {rare[i][1]}" if i < len(rare) else "one two", rare[i % len(rare)][0]) for i in range(9000)]
+    model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    alone = spark.createDataFrame(rare, "lang string, text string")
+    assert language_id.identify(alone, model).where("lang != lang_pred").count() == 0
+
+
 def test_personal_data_is_learned_from_every_text(spark):
     # Invented numbers.
     docs = spark.range(200).selectExpr("id as doc_id", "concat('call +1 (234) 555-', 1000 + id, ' or see 300.', id, '.1.1') as text")
