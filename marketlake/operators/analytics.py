@@ -397,19 +397,22 @@ def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame
     An as-of join with one scan of Silver, no cross join and no per-asset sort
     of raw rows:
 
-    1. each quote meets the fires of its own UTC hour (a broadcast equi-join
-       on the hour; quotes in hours without a fire pass through unmatched);
-    2. one partial aggregate per (asset, hour, fire) keeps the hour's best
-       quote and, for the fire, the best quote at or before its time; this
-       collapses a hot asset on the map side;
-    3. the hourly bests become running bests per asset, carried over the hours
-       up to the asset's next hour with data (one row per asset and hour), so
-       every fire finds the latest quote from earlier hours by an equi-join;
-    4. the greater of the earlier-hour and same-hour candidates wins.
+    1. each quote finds its place among the fire times of its own UTC hour: how
+       many of them came before it (a join with one row per hour, so that no
+       quote is repeated for the fires of its hour);
+    2. one partial aggregate keeps the best quote per asset, hour and place;
+       this collapses a hot asset on the map side;
+    3. these become running bests per asset; each holds for the fire times from
+       its own place up to that of the asset's next one, in whichever hour;
+    4. the fires of those times take the running best as their answer.
 
     Ties on time go to the larger price, then the greater currency.
     """
     quote = F.struct("quote_ts", "current_price", "vs_currency")
+    fires = triggers.select("trigger_id", "fired_at").distinct()
+    fire_hour = F.floor(F.unix_micros("fired_at") / F.lit(HOUR_MICROS))
+    times = triggers.groupBy(fire_hour.alias("hour_no")).agg(F.array_sort(F.collect_set("fired_at")).alias("times"))
+    last_fire_hour = triggers.select(F.max(fire_hour)).scalar()
     quotes = (
         silver.where(F.col("id").isNotNull() & _valid_price())
         .withColumn("quote_ts", parse_iso_timestamp("ingest_ts_utc"))
@@ -417,35 +420,26 @@ def asof_prices_at_triggers(silver: DataFrame, triggers: DataFrame) -> DataFrame
         .withColumn("hour_no", F.floor(F.unix_micros("quote_ts") / F.lit(HOUR_MICROS)))
         .select("id", "hour_no", "quote_ts", "current_price", "vs_currency")
     )
-    fires = (
-        triggers.select(
-            "trigger_id", "fired_at", F.floor(F.unix_micros("fired_at") / F.lit(HOUR_MICROS)).alias("hour_no")
-        )
+    earlier = F.size(F.filter("times", lambda t: t < F.col("quote_ts")))
+    bests = (
+        quotes.join(times, "hour_no", "left").withColumn("place", F.when(F.col("times").isNull(), 0).otherwise(earlier))
+        .groupBy("id", "hour_no", "place").agg(F.max(quote).alias("best"))
+    )
+    w = Window.partitionBy("id").orderBy("hour_no", "place")
+    running = bests.select(
+        "id", "hour_no", "place",
+        F.max("best").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("best"),
+        F.lead("hour_no").over(w).alias("next_hour"), F.lead("place").over(w).alias("next_place"),
+    )
+    upto = F.least("next_hour", last_fire_hour)
+    spans = running.where(upto >= F.col("hour_no")).withColumn("in_hour", F.explode(F.sequence("hour_no", upto)))
+    first = F.when(F.col("in_hour") == F.col("hour_no"), F.col("place")).otherwise(0)
+    stop = F.when(F.col("in_hour") == F.col("next_hour"), F.col("next_place")).otherwise(F.size("times"))
+    best = (
+        spans.join(times.withColumnRenamed("hour_no", "in_hour"), "in_hour")
+        .select("id", "best", F.explode(F.slice("times", first + 1, stop - first)).alias("fired_at"))
+        .join(fires, "fired_at")
     )
-    last_fire_hour = triggers.select(F.max(F.floor(F.unix_micros("fired_at") / F.lit(HOUR_MICROS)))).scalar()
-
-    per_fire = quotes.join(fires, on="hour_no", how="left").groupBy("id", "hour_no", "trigger_id", "fired_at").agg(
-        F.max(quote).alias("hour_best"),
-        F.max(F.when(F.col("quote_ts") <= F.col("fired_at"), quote)).alias("fire_best"),
-    )
-    same_hour = per_fire.where(F.col("fire_best").isNotNull()).select(
-        "trigger_id", "fired_at", "id", F.col("fire_best").alias("best")
-    )
-
-    best_per_hour = per_fire.groupBy("id", "hour_no").agg(F.max("hour_best").alias("best"))
-    w = Window.partitionBy("id").orderBy("hour_no")
-    running = best_per_hour.withColumn("best", F.max("best").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    # The running best of a data hour is the latest quote before every later
-    # hour up to the asset's next data hour, or through the last fire's hour.
-    upto = F.coalesce(F.lead("hour_no").over(w), last_fire_hour + F.lit(1))
-    spans = (
-        running.withColumn("__upto", upto)
-        .where(F.col("__upto") > F.col("hour_no"))
-        .select("id", "best", F.explode(F.sequence(F.col("hour_no") + 1, F.col("__upto"))).alias("hour_no"))
-    )
-    earlier = fires.join(spans, on="hour_no").select("trigger_id", "fired_at", "id", "best")
-
-    best = earlier.unionByName(same_hour).groupBy("trigger_id", "fired_at", "id").agg(F.max("best").alias("best"))
     age = F.floor((F.unix_micros("fired_at") - F.unix_micros(F.col("best.quote_ts"))) / F.lit(1_000_000))
     return best.select(
         "trigger_id", "id", "fired_at",

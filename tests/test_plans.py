@@ -56,6 +56,12 @@ def test_watchlist_filter_broadcasts_the_small_side(spark, sf_small):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
+def test_fires_repeat_no_quotes_and_silver_is_read_once(spark, sf_small):
+    plan = _plan(reports.asof_prices_at_triggers(spark, sf_small))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "current_price" in line]
+    assert len(scans) == 1
+
+
 def test_no_cross_products_anywhere(spark, sf_small):
     import inspect
 
