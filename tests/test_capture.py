@@ -156,3 +156,21 @@ def test_landing_keeps_every_valid_response(spark, tmp_path):
         assert sorted(r.response_id for r in landed) == sorted(valid)
     assert len({r.poll_id for r in landed}) == len(valid) - 1
     assert {r.response_id for r in ingest.failed_captures(responses).collect()} == set(range(len(bodies))) - valid
+
+
+def test_landing_copies_one_file_at_a_time(tmp_path):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from marketlake.sources.bronze import _land_files
+
+    size, names = 1 << 20, [f"{i}.json" for i in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(names), pa.array(["x" * size] * len(names))], ["location", "content"])
+    land = _land_files(tmp_path.as_uri())
+    tracemalloc.start()
+    landed = list(land(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert landed[0].to_pydict() == {"location": names, "written": [True] * len(names)}
+    assert sorted(p.name for p in tmp_path.iterdir() if p.stat().st_size == size) == sorted(names) and peak < 5 * size
