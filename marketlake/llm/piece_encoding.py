@@ -18,12 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.piece_model import SPACE, PieceModel, read_model
-from marketlake.llm.text_batches import slices
+from marketlake.llm.text_batches import pack_by, slices, unpacked
 from marketlake.sources.tables import scratch_path
 
 #: Frequent words that all tasks know, at most, how long they are, and about how many texts they are looked for in.
@@ -31,7 +32,7 @@ _COMMON_WORDS, _LONGEST_COMMON_WORD, _TEXTS_FOR_COMMON_WORDS = 100_000, 40, 20_0
 #: Words that a task gathers before it lists them.
 _WORDS_HELD = 500_000
 #: Further whole words whose ids are kept for the next text.
-_KNOWN_WORDS = 50_000
+_KNOWN_WORDS = 200_000
 #: Stands for the missing id of a letter that is no piece, in 24 bits.
 _NO_PIECE = (1 << 24) - 1
 
@@ -138,7 +139,10 @@ def _list_units(units: str, common: CommonWords):
             for block in words.keys() | found.keys():
                 distinct = found.pop(block, set())
                 for word in words.pop(block, ()):
-                    distinct.update(units_in(SPACE + word))
+                    if word.isalpha():
+                        distinct.add(SPACE + word)
+                    else:
+                        distinct.update(units_in(SPACE + word))
                 part = pa.array(distinct.difference(common.units), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), part], ["block", "word"])
 
@@ -160,13 +164,17 @@ def _list_units(units: str, common: CommonWords):
     return list_units
 
 
-def _look_up(columns: list[str], text: str, units: str, common: CommonWords):
-    """Encodes the texts of each block with the common words and those that come before the texts."""
+def _look_up(columns: list[str], text: str, model: PieceModel, common: CommonWords):
+    """Encodes the texts of a block with the common words and those that come before the texts.
+
+    Those words come as their ids only, as the pieces spell the word.
+    """
+    units, spelled = model.units, [b.replace(b" ", SPACE.encode()) for b in model.spelled]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units_in, block = regex.compile(units).findall, None
-        ids_of: dict[str, bytes] = {}
-        known: dict[str, bytes] = {}
+        units_in = regex.compile(units).findall
+        ids_of, known = dict(common.units), dict(common.words)
+        spelling = pa.array(spelled, pa.binary())
 
         def encode(whole: str | None) -> bytes:
             if not whole:
@@ -178,23 +186,22 @@ def _look_up(columns: list[str], text: str, units: str, common: CommonWords):
                 known.clear()
                 known.update(common.words)
             for word in set(words).difference(known):
-                known[word] = b"".join(map(ids_of.__getitem__, units_in(SPACE + word)))
+                # Most words are one unit, which need not be cut.
+                known[word] = ids_of.get(SPACE + word) or b"".join(map(ids_of.__getitem__, units_in(SPACE + word)))
             return b"".join(map(known.__getitem__, words))
 
         for batch in batches:
-            numbers = batch["block"].to_numpy()
-            starts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist()]
-            for start, stop in zip(starts, [*starts[1:], len(numbers)]):
-                if numbers[start] != block:
-                    block, ids_of, known = numbers[start], dict(common.units), dict(common.words)
-                rows = batch.slice(start, stop - start)
-                n_words = len(rows) - int(rows["is_text"].to_numpy().sum())
-                words, texts = rows.slice(0, n_words), rows.slice(n_words)
-                ends = (4 * np.cumsum(words["pieces"].value_lengths().to_numpy())).tolist()
-                data = words["pieces"].flatten().to_numpy().tobytes()
-                ids_of.update(zip(words["word"].to_pylist(), [data[i:j] for i, j in zip([0, *ends], ends)]))
-                for first, length in slices(texts[text]):
-                    own = texts.slice(first, length)
+            for is_text, part in zip(batch["is_text"].to_pylist(), batch["packed"]):
+                rows = unpacked(part)
+                if not is_text:
+                    ids = rows["pieces"].flatten()
+                    ends = np.cumsum([0, *rows["pieces"].value_lengths().to_pylist()])
+                    words = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelling.take(ids)), b"").cast(pa.string())
+                    data, ends = ids.to_numpy().tobytes(), (4 * ends).tolist()
+                    ids_of.update(zip(words.to_pylist(), [data[i:j] for i, j in zip(ends, ends[1:])]))
+                    continue
+                for first, length in slices(rows[text]):
+                    own = rows.slice(first, length)
                     encoded = [encode(t) for t in own[text].to_pylist()]
                     offsets = np.cumsum([0, *map(len, encoded)]) // 4
                     pieces = pa.ListArray.from_arrays(
@@ -223,23 +230,27 @@ def encode(docs: DataFrame, model_file: str, text_column: str = "text", blocks:
     needed = (
         rows.where(F.length(text) > 0).select("block", F.col(text).alias("text"))
         .mapInArrow(_list_units(model.units, common), "block int, word string")
-        .groupBy("word").agg(F.collect_set("block").alias("in_blocks"))
+        # Few words come twice from one task, so nothing is gained by grouping them before they are shuffled.
+        .repartition("word").groupBy("word").agg(F.collect_set("block").alias("in_blocks"))
     )
     path = scratch_path(docs.sparkSession, "words")
-    needed.write.parquet(path)
+    needed.write.parquet(path, compression="zstd")
     needed = docs.sparkSession.read.parquet(path)
-    words = needed.join(encode_words(needed, model), "word").select(
-        F.explode("in_blocks").alias("block"), "word", "pieces", F.lit(0).alias("is_text"))
-    together = rows.withColumn("is_text", F.lit(1)).unionByName(words, allowMissingColumns=True)
+    words = needed.join(encode_words(needed, model), "word").select(F.explode("in_blocks").alias("block"), "pieces")
+    # Packed, texts and words take about half the space on their way to the blocks.
+    together = [
+        part.mapInArrow(pack_by("block"), "block int, packed binary").withColumn("is_text", F.lit(is_text))
+        for part, is_text in ((words, False), (rows, True))]
     schema = rows.select(*inner.values(), F.array().cast("array<int>").alias("pieces")).schema
     return (
-        together.repartition(blocks, "block").sortWithinPartitions("block", "is_text")
-        .mapInArrow(_look_up(list(inner.values()), text, model.units, common), schema).toDF(*inner, "pieces")
+        together[0].union(together[1]).repartitionById(blocks, "block").sortWithinPartitions("is_text")
+        .mapInArrow(_look_up(list(inner.values()), text, model, common), schema).toDF(*inner, "pieces")
     )
 
 
 def decoded(pieces: Column, model: PieceModel) -> Column:
     """The text that piece ids stand for; ids of special pieces stand for nothing."""
     table = F.split(F.lit(",".join(b.hex() for b in model.spelled)), ",")
-    spelled = F.decode(F.unhex(F.array_join(F.transform(pieces, lambda i: F.get(table, i)), "")), "UTF-8")
-    return F.regexp_replace(spelled, "^ ", "")
+    spelled = F.unhex(F.array_join(F.transform(pieces, lambda i: F.get(table, i)), "")).cast("string")
+    # Inside an array the text is spelled once, though it is used three times.
+    return F.transform(F.array(spelled), lambda t: F.when(F.startswith(t, F.lit(" ")), F.substring(t, 2, 2**31 - 1)).otherwise(t))[0]

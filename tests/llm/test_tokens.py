@@ -5,10 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import piece_encoding, token_counts, token_files
 from marketlake.llm.piece_model import read_model
+from marketlake.llm.text_batches import pack_by, unpacked
 
 ODD = [None, "", " ", "  two  spaces  ", "İstanbul ΑΣ don't I'LL", "x\u0301y \u0301z a\x1cb", "漢字kana ½² ﬁ 👍\n\t\r", "<|endoftext|> </s>",
        "▁marked▁", " " * 37, "a" + " " * 13 + "b", "word " * 3000, "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa"]
@@ -66,3 +68,14 @@ def test_counts_and_pieces_are_the_library_ones(docs, folder):
     assert {r.doc_id: r.pieces for r in rows} == dict(enumerate(expected))
     assert {r.doc_id: r.back for r in rows} == {i: (t or "").replace("▁", " ") for i, t in enumerate(texts())}
     assert piece_encoding.encode(docs.where("false"), file).count() == 0
+
+
+def test_packed_rows_come_back_and_are_small():
+    rng = random.Random(3)
+    rows = pa.table({"block": pa.array([rng.randrange(4) for _ in range(2000)], pa.int32()),
+                     "text": [None if i % 50 == 0 else " ".join(rng.choices(["the", "river", "runs", "été", "\n"], k=60)) for i in range(2000)]})
+    packed = list(pack_by("block", bytes_held=100_000)(iter(rows.to_batches(max_chunksize=150))))
+    back = [(block, text) for part in packed for block, value in zip(part["block"].to_pylist(), part["packed"])
+            for text in unpacked(value)["text"].to_pylist()]
+    assert len(packed) > 4 and sorted(back, key=repr) == sorted(zip(*rows.to_pydict().values()), key=repr)
+    assert sum(part.nbytes for part in packed) < rows.nbytes / 2
