@@ -13,6 +13,7 @@ nearly every block needs, goes to all tasks instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ from marketlake.sources.tables import scratch_path
 _COMMON_WORDS, _LONGEST_COMMON_WORD, _TEXTS_FOR_COMMON_WORDS = 100_000, 40, 20_000
 #: Words that a task gathers before it lists them.
 _WORDS_HELD = 500_000
+#: Distinct words that one task turns into edges, on average at most.
+_WORDS_IN_TASK = 16_000
 #: Further whole words whose ids are kept for the next text.
 _KNOWN_WORDS = 200_000
 #: Stands for the missing id of a letter that is no piece, in 24 bits.
@@ -47,8 +50,8 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(words.sparkSession.createDataFrame(
         [(piece, i, ranks[model.scores[piece]]) for piece, i in model.ids.items()], "piece string, id int, rank long"))
     longest = max(map(len, model.ids))
-    # Words grow manyfold as edges, so their partitions must not be merged for being small.
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Words grow manyfold as edges, which grouping holds in memory. So a task gets a bounded number of words.
+    tasks = max(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(words.count() / _WORDS_IN_TASK))
     edges = (
         # Sorted words leave the edges in the order that grouping sorts them in.
         words.select("word").repartition(tasks, "word").sortWithinPartitions("word")

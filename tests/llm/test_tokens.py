@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import piece_encoding, token_counts, token_files
 from marketlake.llm.piece_model import read_model
@@ -70,6 +71,14 @@ def test_counts_and_pieces_are_the_library_ones(docs, folder):
     assert piece_encoding.encode(docs.where("false"), file).count() == 0
 
 
+def test_a_task_takes_a_bounded_number_of_words(spark, folder, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "_WORDS_IN_TASK", 20)
+    words = spark.range(600).select(F.concat(F.lit("▁w"), "id").alias("word"))
+    encoded = piece_encoding.encode_words(words, read_model(os.path.join(folder, "piece_bpe_32k.model")))
+    in_tasks = [r["count"] for r in encoded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 600 and max(in_tasks) <= 50
+
+
 def test_packed_rows_come_back_and_are_small():
     rng = random.Random(3)
     rows = pa.table({"block": pa.array([rng.randrange(4) for _ in range(2000)], pa.int32()),
